@@ -60,13 +60,14 @@ def rolling_mean_chunked(df: DataFrame, keys: Sequence[str], chunk: str, order_i
     carried = (tails.withColumn("_prev", F.flatten(F.collect_list("_tail").over(w_prev)))
                .select(*keys, chunk, F.reverse(F.slice(F.reverse("_prev"), 1, lead)).alias("_carry")))
     joined = rows.join(carried, [*keys, chunk], "left")
-    need = F.lit(n) - F.col("_in_cnt")
-    carry_used = F.when(need > 0, F.slice(F.reverse(F.coalesce("_carry", F.array())), 1, need)).otherwise(
-        F.array().cast("array<array<double>>"))
-    out = {}
-    for i, c in enumerate(cols):
-        extra = F.aggregate(carry_used, F.lit(0.0), lambda acc, v, i=i: acc + v[i])
-        out[f"{c}{suffix}"] = (F.col(f"_in_sum{i}") + extra) / (F.col("_in_cnt") + F.size(carry_used))
+    need = F.greatest(F.lit(n) - F.col("_in_cnt"), F.lit(0))
+    carry_used = F.slice(F.reverse(F.coalesce(F.col("_carry"), F.array().cast("array<array<double>>"))), 1, need)
+
+    def component(i):
+        return F.aggregate(carry_used, F.lit(0.0), lambda acc, v: acc + v[i])
+
+    out = {f"{c}{suffix}": (F.col(f"_in_sum{i}") + component(i)) / (F.col("_in_cnt") + F.size(carry_used))
+           for i, c in enumerate(cols)}
     helpers = ["_vals", "_pos", "_size", "_in_cnt", "_carry"] + [f"_in_sum{i}" for i in range(len(cols))]
     return joined.withColumns(out).drop(*helpers)
 
