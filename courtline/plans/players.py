@@ -230,7 +230,7 @@ SELECT src_row, team, game_date, slot,
            + pf * (lg_ft - 0.44 * lg_fta * vop) / nullif(lg_pf, 0))) / nullif(min_value, 0) END AS uper
 FROM j"""
 
-_RATINGS_DIM_SQL = f"""
+RATINGS_DIMENSION_CTE = f"""
 dim AS (
   SELECT player_key, team, season, count(*) OVER (PARTITION BY player_key, team, season) AS n_rows, *
          EXCLUDE (player_key, team, season)
@@ -240,7 +240,7 @@ dim AS (
           ({' + '.join(f'CASE WHEN {c} IS NULL THEN 0 ELSE 1 END' for c in RATING_MEASURES)}) DESC,
           mp ASC NULLS LAST, poss ASC NULLS LAST) = 1)"""
 
-RATING_LOOKUP_SQL = "WITH " + TOP_CTE + "," + _RATINGS_DIM_SQL + f""",
+RATING_LOOKUP_SQL = "WITH " + TOP_CTE + "," + RATINGS_DIMENSION_CTE + f""",
 d2 AS (SELECT player_key, {q.alias_code('team')} AS team, season, {', '.join(LOOKUP_MEASURES)} FROM dim
        QUALIFY row_number() OVER (PARTITION BY player_key, {q.alias_code('team')}, season ORDER BY team) = 1)
 SELECT p.src_row, p.player_key, p.team, p.season, d2.player_key IS NOT NULL AS matched,
