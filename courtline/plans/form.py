@@ -120,7 +120,8 @@ def home_advantage_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
-_RATED_CTE = TEAM_GAMES_CTE + """,
+# Ratings and zero-filled form stats of team_games, as CTEs rated, ratings and form.
+FORM_CTE_TAIL = """,
 rated AS (
   SELECT g.*, o.pts AS pts_opponent, g.fga - g.oreb + g.tov + CAST(0.44 AS DOUBLE) * g.fta AS poss
   FROM team_games g LEFT JOIN team_games o ON o.team = g.opponent AND o.game_date = g.game_date),
@@ -131,6 +132,7 @@ ratings AS (
 form AS (
   SELECT team, opponent, game_date, season, src_row, """ + ", ".join(
     f"coalesce(CAST({c} AS DOUBLE), 0.0) AS {c}" for c in FORM_STATS) + """ FROM ratings)"""
+_RATED_CTE = TEAM_GAMES_CTE + FORM_CTE_TAIL
 
 TEAM_RATINGS_SQL = "WITH " + _RATED_CTE + " SELECT team, game_date, poss, ortg, drtg, netrtg FROM ratings"
 

@@ -155,7 +155,7 @@ def graded_games(matched: DataFrame, games: DataFrame) -> DataFrame:
     total = (F.col("final") + F.col("opponent_pts")).cast("int")
     return (lines.join(opp_pts, ["opponent", "game_date"], "inner")
             .select("game_id", "team", "opponent", "game_date", season_of("game_date").alias("season"),
-                    "box_src_row", "odds_src_row",
+                    "box_src_row", "odds_src_row", "final", "opponent_pts",
                     F.col("closing_total").alias("adjusted_close"),
                     total.alias("total_score"),
                     F.when(total > F.col("closing_total"), 1).otherwise(0).alias("actual_over_under")))
