@@ -1,10 +1,20 @@
-"""Table writers."""
+"""Table writers: whole tables, keyed upserts and micro-batch landing.
+
+The keyed writers keep Parquet tables partitioned by a column that new
+rows cluster on (a game date, a season). Each write replaces only the
+partitions it touches (dynamic partition overwrite, set per write), so the
+cost of a batch grows with the partitions the batch reaches, not with the
+table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
+from courtline.operators.merge import merge_latest
+from courtline.session import shared_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
@@ -25,3 +35,113 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
 
 def read_table(spark, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
+
+
+def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = True) -> None:
+    if cluster:
+        df = df.repartition(*partition_by)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def partition_values(df: DataFrame, partition_by: Sequence[str]) -> list[tuple]:
+    """The distinct partition values of ``df``'s rows.
+
+    They are few (the dates or seasons of one batch), so they are fetched to
+    the driver, where they name the folders a merge reads and replaces.
+    """
+    return [tuple(r) for r in df.select(*partition_by).distinct().collect()]
+
+
+def _folder(path: str, partition_by: Sequence[str], values: tuple) -> str:
+    parts = [f"{c}={v.isoformat() if hasattr(v, 'isoformat') else v}" for c, v in zip(partition_by, values)]
+    return "/".join([path.rstrip("/"), *parts])
+
+
+def read_partitions(spark: SparkSession, path: str, schema, partition_by: Sequence[str],
+                    values: Sequence[tuple]) -> DataFrame | None:
+    """Rows of the listed partitions of the table at ``path``; None when none exists yet.
+
+    Only the listed folders are opened, so the cost does not grow with the
+    number of partitions in the table.
+    """
+    root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return None
+    present = {st.getPath().getName() for st in fs.listStatus(root)}
+    folders = []
+    for v in values:
+        folder = _folder(path, partition_by, v)
+        if folder[len(path.rstrip("/")) + 1:].split("/")[0] not in present:
+            continue
+        p, _ = _fs(spark, folder)
+        if len(partition_by) == 1 or fs.exists(p):
+            folders.append(folder)
+    if not folders:
+        return None
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
+                      partition_by: Sequence[str], order: Sequence[Column | str] = ()) -> None:
+    """Merge ``updates`` into the keyed Parquet table at ``path``.
+
+    Per key the winner is chosen as in :func:`merge_latest`. Only the
+    partitions that the updates reach are read, merged and rewritten; keys
+    must determine the partition values, and partition values must not be
+    null. Merged rows are clustered by partition, so each rewritten
+    partition gets one file. They are checkpointed to the shared folder
+    before the write, so the partitions being replaced are no longer read
+    while they are overwritten, and a lost executor recomputes from the
+    checkpoint. Applying the same updates again leaves the table as it is.
+    """
+    shared_dir(spark)
+    columns = updates.columns
+    values = partition_values(updates, partition_by)
+    if not values:
+        return
+    stored = read_partitions(spark, path, updates.schema, partition_by, values)
+    if stored is not None:
+        stored = stored.select(*columns)
+    merged = merge_latest(stored, updates, keys, order, cluster_by=partition_by).checkpoint(eager=True)
+    _write_partitions(merged, path, partition_by, cluster=False)
+
+
+def land_batch(batch: DataFrame, path: str, partition_by: Sequence[str], batch_id: int) -> None:
+    """Append one micro-batch's rows to a landing table, idempotently.
+
+    Rows go to partitions ``(*partition_by, batch_id)``; a replay of the
+    same batch overwrites exactly the folders of its first attempt, so rows
+    never land twice.
+    """
+    _write_partitions(batch.withColumn("batch_id", F.lit(int(batch_id))), path, [*partition_by, "batch_id"])
+
+
+def replace_partitions(result: DataFrame, path: str, partition_by: Sequence[str], scope: DataFrame) -> None:
+    """Replace the partitions listed in ``scope`` with the rows of ``result``.
+
+    ``result`` holds the recomputed rows of exactly the partitions in
+    ``scope``. A partition of ``scope`` that no longer has any row gets one
+    placeholder row (all columns null but the partition values), which
+    replaces its old rows; :func:`read_live` drops such rows.
+    """
+    columns = result.columns
+    empty = scope.select(*partition_by).distinct().join(result.select(*partition_by).distinct(),
+                                                       list(partition_by), "left_anti")
+    placeholders = empty.select(*[F.col(c) if c in partition_by
+                                  else F.lit(None).cast(result.schema[c].dataType).alias(c) for c in columns])
+    _write_partitions(result.unionByName(placeholders), path, partition_by)
+
+
+def read_live(spark: SparkSession, path: str, schema, key: str) -> DataFrame:
+    """Rows of a table kept by :func:`replace_partitions`, placeholders dropped.
+
+    ``key`` names a column that is never null in a real row.
+    """
+    return spark.read.schema(schema).parquet(path).where(F.col(key).isNotNull())

@@ -60,3 +60,11 @@ def assert_same(df, root: str, sql: str):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def assert_same_frames(got, want):
+    """Two DataFrames hold the same rows, in any order (floats compared loosely)."""
+    a, b = rows_of_spark(got), rows_of_spark(want)
+    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
+    bad = [(g, w) for g, w in zip(a, b) if not _close(g, w)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
