@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # with \x{..} escapes so the same class works in Java regex and in RE2.
 WHITESPACE = (r"[\t\n\x{0B}\f\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
               r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+# The same characters as one string, for btrim.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                    "\u2028\u2029\u202f\u205f\u3000")
 # A plain decimal numeral, optionally signed, with an optional exponent.
 NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Team-code aliases: box scores say PHX and BKN where ratings say PHO and BRK.
@@ -23,8 +27,12 @@ def col_of(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove white space (tabs and no-break spaces included) at both ends."""
-    return F.regexp_replace(col_of(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    """Remove white space (tabs and no-break spaces included) at both ends.
+
+    ``btrim`` with an explicit character set: no regular expression is
+    evaluated, which matters on the widest text columns.
+    """
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def to_number(c) -> Column:

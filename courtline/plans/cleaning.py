@@ -239,3 +239,10 @@ NULL_PROFILE_SQL = "\nUNION ALL ".join(
 DEDUPE_PLAYER_ROWS_SQL = """
 SELECT player, team, game_date, min(src_row) AS src_row, count(*) AS n_copies
 FROM player_box GROUP BY player, team, game_date"""
+
+QUARANTINE_TEAM_BOX_SQL = f"""
+WITH p AS (SELECT src_row, match_up, game_date, {q.match_up_cols('match_up')},
+                  {q.box_date('game_date')} AS parsed_date FROM team_box)
+SELECT src_row, match_up, game_date,
+       CASE WHEN location IS NULL THEN 'malformed match_up' ELSE 'unparseable game_date' END AS reason
+FROM p WHERE location IS NULL OR parsed_date IS NULL"""

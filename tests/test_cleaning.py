@@ -18,6 +18,7 @@ CASES = [
     (c.numeric_fill_job, c.NUMERIC_FILL_SQL),
     (c.null_profile_job, c.NULL_PROFILE_SQL),
     (c.dedupe_player_rows_job, c.DEDUPE_PLAYER_ROWS_SQL),
+    (c.quarantine_team_box_job, c.QUARANTINE_TEAM_BOX_SQL),
 ]
 
 
