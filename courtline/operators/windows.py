@@ -63,8 +63,10 @@ def rolling_mean_chunked(df: DataFrame, keys: Sequence[str], chunk: str, order_i
     need = F.greatest(F.lit(n) - F.col("_in_cnt"), F.lit(0))
     carry_used = F.slice(F.reverse(F.coalesce(F.col("_carry"), F.array().cast("array<array<double>>"))), 1, need)
 
+    # At most n - 1 carried rows: summed element by element, which stays in
+    # generated code (a lambda over the array would be interpreted per row).
     def component(i):
-        return F.aggregate(carry_used, F.lit(0.0), lambda acc, v: acc + v[i])
+        return sum((F.coalesce(F.get(F.get(carry_used, j), i), F.lit(0.0)) for j in range(lead)), F.lit(0.0))
 
     out = {f"{c}{suffix}": (F.col(f"_in_sum{i}") + component(i)) / (F.col("_in_cnt") + F.size(carry_used))
            for i, c in enumerate(cols)}
