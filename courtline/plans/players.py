@@ -15,6 +15,7 @@ from courtline.functions.dates import parse_game_date, season_from_label, season
 from courtline.functions.formulas import unadjusted_per
 from courtline.functions.text import alias_team_code, clean_player_name, to_number, to_number_or_zero
 from courtline.operators.dedupe import first_per_key
+from courtline.operators.reshape import common_values
 from courtline.operators.windows import rolling_mean_chunked
 from courtline.plans import sqltext as q
 from courtline.plans.cleaning import league_constants
@@ -152,6 +153,19 @@ def rating_match_report_job(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("share", F.col("rated") / F.col("players")))
 
 
+def common_players_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, the cleaned names found both among top-six players and in the regular-season ratings.
+
+    These are the players whose ratings lookups can succeed; the rest of the
+    top six get null ratings.
+    """
+    t = RawTables(spark, root)
+    players = top_player_rows(t.player_box)
+    rated = (t.player_ratings.where(F.col("season_type") == "RS")
+             .select("season", clean_player_name("player_name").alias("player_key")))
+    return common_values(players, rated, ["season", "player_key"])
+
+
 def player_season_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Per cleaned player, team and season: games, games played, minutes, mean points."""
     pb = RawTables(spark, root).player_box
@@ -255,6 +269,11 @@ rated AS (SELECT DISTINCT season, {q.player_key('player_name')} AS player_key FR
 SELECT p.season, count(*) AS players, count(r.player_key) AS rated, count(r.player_key) / count(*) AS share
 FROM players p LEFT JOIN rated r USING (season, player_key) GROUP BY p.season"""
 
+COMMON_PLAYERS_SQL = "WITH " + TOP_CTE + f"""
+SELECT season, player_key FROM top_rows
+INTERSECT
+SELECT season, {q.player_key('player_name')} FROM player_ratings WHERE season_type = 'RS'"""
+
 PLAYER_SEASON_SUMMARY_SQL = f"""
 WITH first AS (
   SELECT {q.player_key('player')} AS player_key, team, {q.season('d')} AS season, d, minutes, pts FROM (

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline.schemas import RAW_SCHEMAS
 
@@ -74,3 +75,14 @@ class RawTables:
     @cached_property
     def stat_pages(self) -> DataFrame:
         return read_raw(self.spark, self.root, "stat_pages")
+
+
+def read_seasons(spark: SparkSession, path: str, seasons=None, schema=None) -> DataFrame:
+    """A table written partitioned by season, limited to ``seasons`` (all when None).
+
+    The season filter is on the partition column, so only the listed season
+    folders are scanned.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
+    return df if seasons is None else df.where(F.col("season").isin(list(seasons)))

@@ -13,6 +13,7 @@ CASES = [
     (p.rating_lookup_job, p.RATING_LOOKUP_SQL),
     (p.rating_match_report_job, p.RATING_MATCH_REPORT_SQL),
     (p.player_season_summary_job, p.PLAYER_SEASON_SUMMARY_SQL),
+    (p.common_players_job, p.COMMON_PLAYERS_SQL),
 ]
 
 
