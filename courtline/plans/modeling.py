@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
+from courtline.functions.formulas import huber
 from courtline.plans import sqltext as q
 from courtline.plans.form import FORM_CTE_TAIL, FORM_STATS, pregame_form
 from courtline.plans.games import GRADED_CTE, load_graded
@@ -212,6 +213,28 @@ def linear_holdout(rows: DataFrame) -> DataFrame:
                     "actual_over_under"))
 
 
+def holdout_metrics(rows: DataFrame) -> DataFrame:
+    """Per held-out split: how the least-squares fit and the closing line predict the total score.
+
+    The fit uses the training seasons, as in :func:`linear_holdout`. Per
+    split (validation, test): rows, the fit's MSE, MAE, Huber loss (delta
+    1) and over/under accuracy against the line, and the MSE and MAE of the
+    line itself taken as the prediction -- the bar a model has to clear.
+    One grouped aggregate over the held-out rows.
+    """
+    intercept, beta = fit_least_squares(train_rows(rows))
+    pred = linear_prediction(intercept, beta)
+    e = F.col("predicted_total_score") - F.col(TARGET)
+    line_e = F.col("adjusted_close") - F.col(TARGET)
+    agree = (over_under("predicted_total_score", "adjusted_close") == F.col("actual_over_under")).cast("double")
+    held = (rows.withColumn("split", split_of("season")).where(F.col("split").isin("validation", "test"))
+            .withColumn("predicted_total_score", pred))
+    return held.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),
+        F.avg(huber(e)).alias("huber"), F.avg(agree).alias("accuracy"),
+        F.avg(line_e * line_e).alias("line_mse"), F.avg(F.abs(line_e)).alias("line_mae"))
+
+
 def fold_moments(rows: DataFrame, cols: list[str]) -> tuple[dict, np.ndarray]:
     """Per-fold count, sums and cross-product sums of the columns, centred on the global means.
 
@@ -333,6 +356,10 @@ def linear_holdout_job(spark: SparkSession, root: str) -> DataFrame:
     return linear_holdout(load_model_rows(spark, root).cache())
 
 
+def holdout_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    return holdout_metrics(load_model_rows(spark, root).cache())
+
+
 def cross_validate_linear_job(spark: SparkSession, root: str) -> DataFrame:
     rows = with_folds(load_model_rows(spark, root)).cache()
     return fold_metrics(cross_validated_predictions(rows))

@@ -90,15 +90,17 @@ def start_rolling_form(spark: SparkSession, root: str, paths: StreamPaths, proce
             if not seasons:
                 return
             land_batch(batch, landed, SCOPE, batch_id)
-            season_rows = read_partitions(session, landed, landed_schema, ["season"], seasons).persist()
+            # Whole seasons are read twice, each time for a few columns (who
+            # names a batch team, and the opponents' rows), so both scans are
+            # narrow; only the reached (season, bucket) folders are read whole.
+            season_rows = read_partitions(session, landed, landed_schema, ["season"], seasons)
+            scope = _reached_scope(batch, season_rows, n_buckets).persist()
             try:
-                scope = _reached_scope(batch, season_rows, n_buckets).persist()
                 scope_rows = read_partitions(session, landed, landed_schema, SCOPE, partition_values(scope, SCOPE))
                 out = rolling_form_of(scope_rows, season_rows).select("team", "game_date", *SCOPE, *means)
                 replace_partitions(out, result, SCOPE, scope)
-                scope.unpersist()
             finally:
-                season_rows.unpersist()
+                scope.unpersist()
         finally:
             batch.unpersist()
 

@@ -91,3 +91,22 @@ def test_linear_holdout_predicts_validation_and_test(spark):
     out = m.linear_holdout_job(spark, data_dir("sf0.01"))
     assert {r["split"] for r in out.select("split").distinct().collect()} == {"validation", "test"}
     assert out.where(F.col("predicted_total_score").isNull()).count() == 0
+
+
+def test_holdout_metrics_match_numpy(rows):
+    got = {r.split: r for r in m.holdout_metrics(rows).collect()}
+    intercept, beta = m.fit_least_squares(m.train_rows(rows))
+    pdf = rows.withColumn("split", m.split_of("season")).select(
+        "split", *m.FEATURES, m.TARGET, "adjusted_close", "actual_over_under").toPandas()
+    for split in ("validation", "test"):
+        part = pdf[pdf.split == split]
+        pred = intercept + part[m.FEATURES].to_numpy(float) @ beta
+        e = pred - part[m.TARGET].to_numpy(float)
+        line_e = part["adjusted_close"].to_numpy(float) - part[m.TARGET].to_numpy(float)
+        hub = np.where(np.abs(e) <= 1, e * e / 2, np.abs(e) - 0.5)
+        acc = ((pred > part["adjusted_close"].to_numpy(float)).astype(int) == part["actual_over_under"]).mean()
+        r = got[split]
+        assert r.rows == len(part)
+        assert np.allclose([r.mse, r.mae, r.huber, r.accuracy, r.line_mse, r.line_mae],
+                           [np.mean(e * e), np.mean(np.abs(e)), hub.mean(), acc, np.mean(line_e ** 2),
+                            np.mean(np.abs(line_e))], rtol=1e-9)
