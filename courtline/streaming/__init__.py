@@ -10,8 +10,8 @@ idempotently, so a replayed batch after a failure leaves no duplicates.
   with unparseable rows quarantined;
 * :mod:`~courtline.streaming.player_games` -- player rows merged by key,
   newest scrape winning;
-* :mod:`~courtline.streaming.closing_totals` -- each game's closing total as
-  odds and box rows arrive;
+* :mod:`~courtline.streaming.closing_totals` -- each game's closing total and
+  graded team-games as odds and box rows arrive;
 * :mod:`~courtline.streaming.rolling_form` -- three-game rolling team means,
   recomputed for the teams that late rows reach.
 """

@@ -129,11 +129,15 @@ def test_closing_totals_follow_arrivals(spark):
     run_available(closing_totals.start_closing_totals(spark, land.root, paths))
     partial = closing_totals.read_closing_totals(spark, paths).select("game_id", "closing_total")
     assert_same_frames(partial, games.closing_total_job(spark, land.root))
+    graded_cols = ["game_id", "team", "game_date", "adjusted_close", "total_score", "actual_over_under"]
+    assert_same_frames(closing_totals.read_game_totals(spark, paths).select(*graded_cols),
+                       games.game_totals_job(spark, land.root))
     land.deliver("odds_lines", odds[1])
     land.deliver("team_box", box[0])
     run_available(closing_totals.start_closing_totals(spark, land.root, paths, max_files_per_trigger=1))
     final = closing_totals.read_closing_totals(spark, paths).select("game_id", "closing_total")
     assert_same(final, src, games.CLOSING_TOTAL_SQL)
+    assert_same(closing_totals.read_game_totals(spark, paths).select(*graded_cols), src, games.GAME_TOTALS_SQL)
 
 
 def test_rolling_form_late_games(spark):
@@ -154,9 +158,10 @@ def test_rolling_form_late_games(spark):
 
 @pytest.mark.parametrize("job,sql", [
     (closing_totals.stream_closing_totals_job, games.CLOSING_TOTAL_SQL),
+    (closing_totals.stream_game_totals_job, games.GAME_TOTALS_SQL),
     (rolling_form.stream_rolling_team_form_job, rolling_form.STREAM_ROLLING_TEAM_FORM_SQL),
     (player_games.upsert_player_games_job, player_games.UPSERT_PLAYER_GAMES_SQL),
-], ids=["closing_totals", "rolling_form", "player_games"])
+], ids=["closing_totals", "game_totals", "rolling_form", "player_games"])
 def test_jobs_match_reference_sql(spark, job, sql):
     root = data_dir("odd")
     assert_same(job(spark, root), root, sql)
