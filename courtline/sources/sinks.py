@@ -37,9 +37,19 @@ def read_table(spark, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
+def write_parallelism(df: DataFrame) -> int:
+    """Tasks for a partitioned write: the session's shuffle partition count.
+
+    Passed to ``repartition`` explicitly, so adaptive execution keeps it
+    instead of coalescing a small shuffle into one task that would write
+    every partition folder in turn.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = True) -> None:
     if cluster:
-        df = df.repartition(*partition_by)
+        df = df.repartition(write_parallelism(df), *partition_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -109,7 +119,8 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     stored = read_partitions(spark, path, updates.schema, partition_by, values)
     if stored is not None:
         stored = stored.select(*columns)
-    merged = merge_latest(stored, updates, keys, order, cluster_by=partition_by).checkpoint(eager=True)
+    merged = merge_latest(stored, updates, keys, order, cluster_by=partition_by,
+                          cluster_into=write_parallelism(updates)).checkpoint(eager=True)
     _write_partitions(merged, path, partition_by, cluster=False)
 
 
