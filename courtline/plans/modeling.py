@@ -82,16 +82,26 @@ def target_correlation(rows: DataFrame, features=FEATURES, target: str = TARGET)
 
 
 def correlation_matrix(rows: DataFrame, names: list[str]) -> DataFrame:
-    """r for every ordered pair of ``names`` (a name with itself included), from one aggregate."""
+    """r for every ordered pair of ``names`` (a name with itself included), from one aggregate.
+
+    ``rows`` must be complete (no nulls in ``names``): each pair's r is then
+    its population covariance over the square root of the two variances, so
+    one covariance per unordered pair (the diagonal gives the variances) is
+    all the aggregate computes. Null when either column is constant.
+    """
     pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
-    one = rows.agg(*[pearson(names[i], names[j]).alias(f"c{i}_{j}") for i, j in pairs])
+    one = rows.agg(*[F.covar_pop(names[i], names[j]).alias(f"c{i}_{j}") for i, j in pairs])
+
+    def r(i, j):
+        return F.try_divide(F.col(f"c{i}_{j}"), F.sqrt(F.col(f"c{i}_{i}") * F.col(f"c{j}_{j}")))
+
     cells = []
     for i, j in pairs:
         cells.append(F.struct(F.lit(names[i]).alias("feature_a"), F.lit(names[j]).alias("feature_b"),
-                              F.col(f"c{i}_{j}").alias("r")))
+                              r(i, j).alias("r")))
         if i != j:
             cells.append(F.struct(F.lit(names[j]).alias("feature_a"), F.lit(names[i]).alias("feature_b"),
-                                  F.col(f"c{i}_{j}").alias("r")))
+                                  r(i, j).alias("r")))
     return one.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
