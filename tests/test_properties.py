@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtline.functions.ids import game_id
 from courtline.functions.matchup import split_match_up
 from courtline.functions.text import NUMERAL, WHITESPACE_CHARS, strip_ws, to_number
-from courtline.operators.windows import rolling_mean
+from courtline.operators.windows import rolling_mean, rolling_mean_chunked
 from courtline.plans import form, games
 from courtline.sources.tables import RawTables
 from tests.compare import rows_of_spark
@@ -99,3 +99,29 @@ def test_closing_totals_survive_repartitioning(spark):
     base = games.closing_totals(games.matched_odds(typed, odds))
     shuffled = games.closing_totals(games.matched_odds(typed.repartition(7), odds.repartition(3, "date")))
     assert rows_of_spark(base) == rows_of_spark(shuffled)
+
+
+def test_chunked_rolling_mean_matches_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    # One hot key spread over many chunks with several rows each, and a few small keys.
+    rows = []
+    for key, n_rows in [("HOT", 300), ("a", 5), ("b", 1), ("c", 12)]:
+        for r in range(n_rows):
+            rows.append((key, rng.randint(1, 40), r, float(rng.randint(0, 30)), float(rng.random())))
+    df = spark.createDataFrame(rows, "k string, day int, src long, x double, y double")
+    ordered = {}
+    for k, day, src, x, y in sorted(rows, key=lambda t: (t[0], t[1], t[2])):
+        ordered.setdefault(k, []).append((src, x, y))
+    for include_current in (True, False):
+        got = rolling_mean_chunked(
+            df, ["k"], "day", "src", ["x", "y"], n=3, include_current=include_current).collect()
+        got = {(r.k, r.src): (r.x_rolling_avg, r.y_rolling_avg) for r in got}
+        for k, seq in ordered.items():
+            for i, (src, _, _) in enumerate(seq):
+                frame = seq[max(0, i - 2): i + 1] if include_current else seq[max(0, i - 3): i]
+                if not frame:
+                    assert got[(k, src)] == (None, None)
+                    continue
+                want = (sum(f[1] for f in frame) / len(frame), sum(f[2] for f in frame) / len(frame))
+                assert all(abs(a - b) < 1e-9 for a, b in zip(got[(k, src)], want)), (k, src, include_current)
