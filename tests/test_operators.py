@@ -108,3 +108,36 @@ def test_read_seasons_prunes_partitions(spark):
     assert sorted((r.season, r.x) for r in got.collect()) == [(2019, 1.0), (2021, 3.0)]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2019" in plan
+
+
+def test_replace_partitions_empties_a_date_and_keeps_others(spark):
+    from courtline.sources.sinks import read_live, replace_partitions
+    d1, d2, d3 = dt.date(2021, 1, 1), dt.date(2021, 1, 2), dt.date(2021, 1, 3)
+    schema = "game_id string, v double, game_date date"
+    path = os.path.join(tempfile.mkdtemp(prefix="replace-"), "t")
+    first = spark.createDataFrame([("g1", 1.0, d1), ("g2", 2.0, d2), ("g3", 3.0, d3)], schema)
+    replace_partitions(first, path, ["game_date"], first.select("game_date"))
+    # d1 is recomputed with no rows left, d2 with a new value; d3 is not in scope.
+    scope = spark.createDataFrame([(d1,), (d2,)], "game_date date")
+    replace_partitions(spark.createDataFrame([("g2", 5.0, d2)], schema), path, ["game_date"], scope)
+    got = sorted((r.game_id, r.v) for r in read_live(spark, path, first.schema, "game_id").collect())
+    assert got == [("g2", 5.0), ("g3", 3.0)]
+
+
+def test_land_batch_replay_does_not_duplicate(spark):
+    from courtline.sources.sinks import land_batch
+    path = os.path.join(tempfile.mkdtemp(prefix="land-"), "t")
+    batch = spark.createDataFrame([(1, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 2))], "src_row long, game_date date")
+    for batch_id in (0, 0, 1):
+        land_batch(batch, path, ["game_date"], batch_id)
+    rows = spark.read.parquet(path).collect()
+    assert sorted((r.src_row, r.batch_id) for r in rows) == [(1, 0), (1, 1), (2, 0), (2, 1)]
+
+
+def test_spread_small_scan(spark):
+    from courtline.sources.tables import spread_small_scan
+    small = spark.range(10).coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_small_scan(small, "id").rdd.getNumPartitions() == cores
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread_small_scan(wide) is wide
