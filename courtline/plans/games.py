@@ -118,7 +118,7 @@ def matched_odds(typed_team: DataFrame, odds_coded: DataFrame) -> DataFrame:
 
 
 def with_closing_total(matched: DataFrame) -> DataFrame:
-    """Add the game's matched-row count, whether both sides matched, and the line.
+    """Add the game's matched-row count, each row's place on its side, and the line.
 
     The closing total is the numeric close of the underdog's row (larger
     numeric moneyline; a missing moneyline loses; ties go to the smaller odds
@@ -130,7 +130,7 @@ def with_closing_total(matched: DataFrame) -> DataFrame:
     rank = F.struct(ml.isNotNull(), F.coalesce(ml, F.lit(0.0)), -F.col("odds_src_row"))
     return matched.withColumns({
         "n_rows": F.count(F.lit(1)).over(w),
-        "two_sides": F.min("team").over(w) != F.max("team").over(w),
+        "side_row": F.row_number().over(Window.partitionBy("game_id", "team").orderBy("box_src_row", "odds_src_row")),
         "closing_total": F.max_by(to_number("close"), rank).over(w),
     })
 
@@ -144,13 +144,13 @@ def closing_totals(matched: DataFrame) -> DataFrame:
 def graded_games(matched: DataFrame, games: DataFrame) -> DataFrame:
     """Graded team-games: the total score against the closing total.
 
-    Rows are matched pairs of games with exactly two matched rows, one per
-    side, and a numeric line. total_score is this row's odds final plus the
+    Rows are matched pairs of games with exactly two matched rows and a numeric
+    line; where both are on one side, the first stands for it. total_score is this row's odds final plus the
     opponent team-game's points; without an opponent team-game there is no
     row. A total equal to the line counts as under.
     """
     lines = (with_closing_total(matched)
-             .where((F.col("n_rows") == 2) & F.col("two_sides") & F.col("closing_total").isNotNull()))
+             .where((F.col("n_rows") == 2) & (F.col("side_row") == 1) & F.col("closing_total").isNotNull()))
     opp_pts = games.select(F.col("team").alias("opponent"), "game_date", F.col("pts").alias("opponent_pts"))
     total = (F.col("final") + F.col("opponent_pts")).cast("int")
     return (lines.join(opp_pts, ["opponent", "game_date"], "inner")
@@ -229,7 +229,7 @@ matched AS (
   FROM tb b JOIN odds o ON b.team = o.code AND b.game_date = o.game_date AND b.location = o.vh),
 lined AS (
   SELECT *, count(*) OVER (PARTITION BY game_id) AS n_rows,
-         min(team) OVER (PARTITION BY game_id) <> max(team) OVER (PARTITION BY game_id) AS two_sides,
+         row_number() OVER (PARTITION BY game_id, team ORDER BY box_src_row, odds_src_row) AS side_row,
          first_value({q.number('close')}) OVER (PARTITION BY game_id
              ORDER BY ({q.number('ml')}) IS NULL, {q.number('ml')} DESC, odds_src_row) AS closing_total
   FROM matched),
@@ -238,7 +238,7 @@ graded AS (
          l.closing_total AS adjusted_close, CAST(l.final + g.pts AS INTEGER) AS total_score,
          CASE WHEN l.final + g.pts > l.closing_total THEN 1 ELSE 0 END AS actual_over_under
   FROM lined l JOIN team_games g ON g.team = l.opponent AND g.game_date = l.game_date
-  WHERE l.n_rows = 2 AND l.two_sides AND l.closing_total IS NOT NULL)"""
+  WHERE l.n_rows = 2 AND l.side_row = 1 AND l.closing_total IS NOT NULL)"""
 
 JOIN_ODDS_SQL = "WITH " + GRADED_CTE + """
 SELECT box_src_row, odds_src_row, team, game_date, location, final, close, ml FROM matched"""

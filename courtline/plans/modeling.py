@@ -38,15 +38,17 @@ SELECTION_THRESHOLD = 0.2
 PCA_VARIANCE = 0.95
 
 
-def model_rows(graded: DataFrame, games: DataFrame) -> DataFrame:
-    """Graded team-games with the twenty pre-game features; incomplete rows left out."""
+def featured_rows(graded: DataFrame, games: DataFrame) -> DataFrame:
+    """Every graded team-game with its twenty pre-game features, null where unknown."""
     p = pregame_form(games).select("team", "game_date", *TEAM_FEATURES)
     o = p.select(F.col("team").alias("opponent"), "game_date", *[F.col(c).alias(f"{c}_opponent") for c in TEAM_FEATURES])
-    rows = graded.join(p, ["team", "game_date"], "inner").join(o, ["opponent", "game_date"], "inner")
-    complete = F.col(TARGET).isNotNull()
-    for c in FEATURES:
-        complete = complete & F.col(c).isNotNull()
-    return rows.where(complete).withColumn(TARGET, F.col(TARGET).cast("double"))
+    return (graded.join(p, ["team", "game_date"], "left").join(o, ["opponent", "game_date"], "left")
+            .withColumn(TARGET, F.col(TARGET).cast("double")))
+
+
+def model_rows(graded: DataFrame, games: DataFrame) -> DataFrame:
+    """:func:`featured_rows` without those that miss a feature or the total."""
+    return featured_rows(graded, games).na.drop(how="any", subset=[TARGET, *FEATURES])
 
 
 def load_model_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -19,23 +19,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Hash-partition a scan that yields fewer tasks than there are cores.
-
-    A table stored as a few large row groups is read by a few tasks, and the
-    text parsing that follows would run on those few cores. Such an input
-    is small, so it is shuffled once (on ``key``, or round-robin) into one
-    partition per core. A large table is split by the reader into far more
-    tasks than cores and is returned unchanged, with no shuffle. Use it where
-    a whole table is parsed once (ingest); filters on the result are pushed
-    below the shuffle into the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
-
-
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read raw table ``name`` under ``root`` with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))

@@ -134,10 +134,13 @@ def test_land_batch_replay_does_not_duplicate(spark):
     assert sorted((r.src_row, r.batch_id) for r in rows) == [(1, 0), (1, 1), (2, 0), (2, 1)]
 
 
-def test_spread_small_scan(spark):
-    from courtline.sources.tables import spread_small_scan
-    small = spark.range(10).coalesce(1)
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_small_scan(small, "id").rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread_small_scan(wide) is wide
+def test_extract_table_takes_the_exact_class_attribute(spark):
+    from courtline.sources.pages import extract_table
+    rows = "<tr><th>H</th></tr>" + "".join(f"<tr><td>{i}</td></tr>" for i in range(900))
+    html = ('<table data-class="box-grid" class="menu"><tr><th>A</th></tr><tr><td>menu</td></tr></table>'
+            f'<table class="BOX-GRID">{rows}</table><TABLE id="t" CLASS=\'box-grid\'>{rows}</TABLE>'
+            '<table class="box-grid"><tr><th>B</th></tr><tr><td>second</td></tr></table>')
+    pages = spark.createDataFrame([(1, html), (2, '<table class="box-grid wide"><tr></tr><tr><td>x</td></tr></table>'), (3, None)],
+                                  "page_id long, html string")
+    found = extract_table(pages, "box-grid").orderBy("row_no").collect()
+    assert [tuple(r) for r in found] == [(1, i + 1, ["H"], [str(i)]) for i in range(900)]
