@@ -102,9 +102,11 @@ def odds_with_codes(odds_raw: DataFrame, codes: DataFrame) -> DataFrame:
             .withColumn("game_date", odds_game_date("season", "date")))
 
 
-def matched_odds(typed_team: DataFrame, odds_coded: DataFrame) -> DataFrame:
+def matched_odds(typed_team: DataFrame, odds_coded: DataFrame, more_odds: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of team box rows and odds rows with equal team, date and venue side.
 
+    ``more_odds`` names odds columns to keep besides the final score, close and moneyline.
+
     A key repeated on both sides yields every pair; a neutral-site or
     unknown-city odds row never matches.
     """
@@ -112,7 +114,7 @@ def matched_odds(typed_team: DataFrame, odds_coded: DataFrame) -> DataFrame:
                             "game_date", "location")
     odds = (odds_coded.where(F.col("code").isNotNull() & F.col("game_date").isNotNull())
             .select(F.col("src_row").alias("odds_src_row"), F.col("code").alias("team"), "game_date",
-                    F.col("vh").alias("location"), "final", "close", "ml"))
+                    F.col("vh").alias("location"), "final", "close", "ml", *more_odds))
     return (box.join(odds, ["team", "game_date", "location"], "inner")
             .withColumn("game_id", game_id("game_date", "team", "opponent")))
 

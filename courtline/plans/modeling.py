@@ -24,6 +24,7 @@ from courtline.plans import sqltext as q
 from courtline.plans.form import FORM_CTE_TAIL, FORM_STATS, pregame_form
 from courtline.plans.games import GRADED_CTE, load_graded
 from courtline.plans.reports import TRAIN_LAST_SEASON, split_of
+from courtline.sources.sinks import stored
 
 # The twenty pre-game features, team then opponent, in stat order.
 TEAM_FEATURES = [f"{s}_pregame_avg" for s in FORM_STATS]
@@ -46,14 +47,19 @@ def featured_rows(graded: DataFrame, games: DataFrame) -> DataFrame:
             .withColumn(TARGET, F.col(TARGET).cast("double")))
 
 
-def model_rows(graded: DataFrame, games: DataFrame) -> DataFrame:
-    """:func:`featured_rows` without those that miss a feature or the total."""
-    return featured_rows(graded, games).na.drop(how="any", subset=[TARGET, *FEATURES])
+def load_known_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Graded team-games with all twenty features known; the total score may be missing."""
+    graded, games = load_graded(spark, root)
+    return featured_rows(graded, games).na.drop(how="any", subset=FEATURES)
+
+
+def with_target(rows: DataFrame) -> DataFrame:
+    """The rows a model can be fitted or graded on: those whose total score is known."""
+    return rows.where(F.col(TARGET).isNotNull())
 
 
 def load_model_rows(spark: SparkSession, root: str) -> DataFrame:
-    graded, games = load_graded(spark, root)
-    return model_rows(graded, games)
+    return with_target(load_known_rows(spark, root))
 
 
 def fold_of(key, folds: int = FOLDS, seed: int = SEED) -> Column:
@@ -69,9 +75,11 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFra
 
 
 def pearson(x: str, y: str) -> Column:
-    """Pearson correlation from central co-moments; null when either side is constant."""
-    sxy, sxx, syy = F.regr_sxy(F.col(y), F.col(x)), F.regr_sxx(F.col(y), F.col(x)), F.regr_syy(F.col(y), F.col(x))
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+    """Pearson correlation over rows where both are known; null when either side is constant.
+
+    Spark computes an aggregate named several times once, so many features share ``y``'s variance.
+    """
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
 
 
 def target_correlation(rows: DataFrame, features=FEATURES, target: str = TARGET) -> DataFrame:
@@ -215,8 +223,8 @@ def over_under(pred, line) -> Column:
 
 
 def linear_holdout(rows: DataFrame) -> DataFrame:
-    """Fit on training seasons; predict validation and test rows."""
-    intercept, beta = fit_least_squares(train_rows(rows))
+    """Fit on training seasons; predict every validation and test row, its own total known or not."""
+    intercept, beta = fit_least_squares(with_target(train_rows(rows)))
     pred = linear_prediction(intercept, beta)
     return (rows.withColumn("split", split_of("season")).where(F.col("split").isin("validation", "test"))
             .withColumn("predicted_total_score", pred)
@@ -357,23 +365,23 @@ def select_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return standardize_features(load_model_rows(spark, root))
+    return standardize_features(load_known_rows(spark, root))
 
 
 def pca_variance_job(spark: SparkSession, root: str) -> DataFrame:
-    return pca_variance(spark, load_model_rows(spark, root))
+    return pca_variance(spark, load_known_rows(spark, root))
 
 
 def linear_holdout_job(spark: SparkSession, root: str) -> DataFrame:
-    return linear_holdout(load_model_rows(spark, root).cache())
+    return linear_holdout(stored(load_known_rows(spark, root), "linear_holdout"))
 
 
 def holdout_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    return holdout_metrics(load_model_rows(spark, root).cache())
+    return holdout_metrics(stored(load_model_rows(spark, root), "holdout_metrics"))
 
 
 def cross_validate_linear_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = with_folds(load_model_rows(spark, root)).cache()
+    rows = stored(with_folds(load_model_rows(spark, root)), "cross_validate_linear")
     return fold_metrics(cross_validated_predictions(rows))
 
 
@@ -395,11 +403,12 @@ _PREGAME = ", ".join(
 MODEL_ROWS_CTE = GRADED_CTE + FORM_CTE_TAIL + f""",
 pregame AS (SELECT team, game_date, {_PREGAME} FROM form
             WINDOW w3 AS (PARTITION BY team, season ORDER BY game_date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)),
-model_rows AS (
+known_rows AS (
   SELECT g.*, {', '.join(f'p.{c}' for c in TEAM_FEATURES)}, {', '.join(f'o.{c} AS {c}_opponent' for c in TEAM_FEATURES)}
   FROM graded g JOIN pregame p ON p.team = g.team AND p.game_date = g.game_date
   JOIN pregame o ON o.team = g.opponent AND o.game_date = g.game_date
-  WHERE g.total_score IS NOT NULL AND {' AND '.join(f'p.{c} IS NOT NULL AND o.{c} IS NOT NULL' for c in TEAM_FEATURES)})"""
+  WHERE {' AND '.join(f'p.{c} IS NOT NULL AND o.{c} IS NOT NULL' for c in TEAM_FEATURES)}),
+model_rows AS (SELECT * FROM known_rows WHERE total_score IS NOT NULL)"""
 
 FOLD_SQL = "CAST(CAST(('0x' || substr(md5('42:' || game_id), 1, 8)) AS BIGINT) % 5 AS INTEGER)"
 
@@ -429,13 +438,13 @@ CORRELATION_MATRIX_SQL = "WITH " + MODEL_ROWS_CTE + "\n" + "\nUNION ALL ".join(
 
 STANDARDIZE_FEATURES_SQL = "WITH " + MODEL_ROWS_CTE + f""",
 stats AS (SELECT {', '.join(f'avg({c}) AS m_{c}, coalesce(nullif(stddev_pop({c}), 0), 1) AS s_{c}' for c in FEATURES)}
-          FROM model_rows WHERE season <= {TRAIN_LAST_SEASON})
+          FROM known_rows WHERE season <= {TRAIN_LAST_SEASON})
 SELECT game_id, team, CASE WHEN season <= {TRAIN_LAST_SEASON} THEN 'train' WHEN season = 2022 THEN 'validation'
                            ELSE 'test' END AS split,
        [{', '.join(f'({c} - m_{c}) / s_{c}' for c in FEATURES)}] AS z
-FROM model_rows, stats WHERE season <= 2023"""
+FROM known_rows, stats WHERE season <= 2023"""
 
-OVER_UNDER_ACCURACY_SQL = "WITH " + MODEL_ROWS_CTE.split(",\nmodel_rows AS (")[0] + """
+OVER_UNDER_ACCURACY_SQL = "WITH " + MODEL_ROWS_CTE.split(",\nknown_rows AS (")[0] + """
 SELECT g.season, count(*) AS rows,
        avg(CASE WHEN (CASE WHEN p.pts_pregame_avg + o.pts_pregame_avg > g.adjusted_close THEN 1 ELSE 0 END)
                      = g.actual_over_under THEN 1.0 ELSE 0.0 END) AS accuracy

@@ -153,6 +153,33 @@ def rating_match_report_job(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("share", F.col("rated") / F.col("players")))
 
 
+def player_identities(player_box: DataFrame) -> DataFrame:
+    """Each cleaned name with each of its teams, and whether several people share the name.
+
+    A name found with two teams on one date is shared and stands for one
+    person per team; any other name is one person who may change team. Rows
+    are first reduced to one per name, team and date, and the date-level
+    window is keyed by name and date, so a name on every roster stays spread.
+    """
+    dates = (player_box.select(clean_player_name("player").alias("player_key"), "team",
+                               parse_game_date("game_date").alias("game_date"))
+             .where(F.col("game_date").isNotNull()).distinct())
+    same_day = Window.partitionBy("player_key", "game_date")
+    dates = dates.withColumn("_two_teams", F.min("team").over(same_day) != F.max("team").over(same_day))
+    teams = dates.groupBy("player_key", "team").agg(
+        F.coalesce(F.bool_or("_two_teams"), F.lit(False)).alias("_two_teams"), F.min("game_date").alias("first_date"),
+        F.max("game_date").alias("last_date"), F.count(F.lit(1)).alias("games"))
+    return (teams.withColumn("shared", F.bool_or("_two_teams").over(Window.partitionBy("player_key")))
+            .select("player_key", "team",
+                    F.when(F.col("shared"), F.concat_ws("@", "player_key", "team")).otherwise(F.col("player_key"))
+                    .alias("person_key"),
+                    "shared", "first_date", "last_date", "games"))
+
+
+def player_identities_job(spark: SparkSession, root: str) -> DataFrame:
+    return player_identities(RawTables(spark, root).player_box)
+
+
 def common_players_job(spark: SparkSession, root: str) -> DataFrame:
     """Per season, the cleaned names found both among top-six players and in the regular-season ratings.
 
@@ -294,3 +321,12 @@ UNION ALL SELECT NULL, count(DISTINCT player_key) FROM r"""
 EXACT_MINUTES_SQL = f"""
 SELECT {q.season(q.box_date('game_date'))} AS season, list({q.number('min')} ORDER BY {q.number('min')}) AS mins
 FROM player_box WHERE {q.number('min')} IS NOT NULL AND {q.box_date('game_date')} IS NOT NULL GROUP BY 1"""
+
+PLAYER_IDENTITIES_SQL = f"""
+WITH d AS (SELECT DISTINCT {q.player_key('player')} AS player_key, team, {q.box_date('game_date')} AS game_date
+           FROM player_box WHERE {q.box_date('game_date')} IS NOT NULL),
+s AS (SELECT DISTINCT player_key FROM d GROUP BY player_key, game_date HAVING count(DISTINCT team) > 1)
+SELECT d.player_key, d.team,
+       CASE WHEN s.player_key IS NOT NULL THEN concat_ws('@', d.player_key, d.team) ELSE d.player_key END AS person_key,
+       s.player_key IS NOT NULL AS shared, min(game_date) AS first_date, max(game_date) AS last_date, count(*) AS games
+FROM d LEFT JOIN s ON s.player_key = d.player_key GROUP BY ALL"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import odds_game_date, parse_game_date, season_of
 from courtline.functions.formulas import huber
-from courtline.functions.text import clean_player_name
+from courtline.functions.text import clean_player_name, strip_ws, to_number
 from courtline.operators.dedupe import first_per_key
 from courtline.plans import sqltext as q
-from courtline.plans.games import GRADED_CTE, load_graded, odds_with_codes, typed_team_box
+from courtline.plans.games import (GRADED_CTE, load_graded, matched_odds, odds_with_codes, team_games,
+                                   typed_team_box)
 from courtline.sources.tables import RawTables
 
 # Season labels of the train, validation and test splits.
@@ -161,6 +162,48 @@ def box_score_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
                       status.alias("status"))
 
 
+def odds_line_movement(matched: DataFrame, games: DataFrame) -> DataFrame:
+    """Per game with exactly two matched rows: how total and spread moved from open to close.
+
+    The underdog's row (as for the closing total) holds the total, the other
+    row the spread, where ``pk`` means an even game. ``toward_score`` says
+    whether the total closed strictly nearer to the final score than it
+    opened. Without any moneyline it is unknown which row is which.
+    """
+    ml = to_number("ml")
+    rank = F.struct(ml.isNotNull(), F.coalesce(ml, F.lit(0.0)), -F.col("odds_src_row"))
+
+    def spread(c: str) -> F.Column:
+        return F.when(F.lower(strip_ws(c)) == "pk", 0.0).otherwise(to_number(c))
+
+    total_row = F.struct(to_number("open").alias("open"), to_number("close").alias("close"), "final", "opponent",
+                         "game_date")
+    spread_row = F.struct(spread("open").alias("open"), spread("close").alias("close"))
+    lines = (matched.groupBy("game_id")
+             .agg(F.count(F.lit(1)).alias("n_rows"), F.bool_or(ml.isNotNull()).alias("known"),
+                  F.max_by(total_row, rank).alias("t"), F.min_by(spread_row, rank).alias("s"))
+             .where(F.col("n_rows") == 2)
+             .select("game_id", *[F.when(F.col("known"), F.col(c)).alias(c) for c in ("t", "s")]))
+    lines = lines.select("game_id", F.col("t.open").alias("total_open"), F.col("t.close").alias("total_close"),
+                         F.col("s.open").alias("spread_open"), F.col("s.close").alias("spread_close"), "t.final",
+                         "t.opponent", "t.game_date")
+    points = games.select(F.col("team").alias("opponent"), "game_date", "pts")
+    score = F.col("total_score")
+    return (lines.join(points, ["opponent", "game_date"], "left")
+            .withColumn("total_score", (F.col("final") + F.col("pts")).cast("int"))
+            .select("game_id", "total_open", "total_close", (F.col("total_close") - F.col("total_open")).alias("total_move"),
+                    "spread_open", "spread_close", (F.col("spread_close") - F.col("spread_open")).alias("spread_move"),
+                    "total_score",
+                    (F.abs(F.col("total_close") - score) < F.abs(F.col("total_open") - score)).alias("toward_score")))
+
+
+def odds_line_movement_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    typed = typed_team_box(t.team_box)
+    matched = matched_odds(typed, odds_with_codes(t.odds_lines, t.team_codes), ("open",))
+    return odds_line_movement(matched, team_games(typed))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -255,3 +298,28 @@ SELECT t.team, t.game_date, t.pts AS team_pts, CAST(coalesce(s.pts, 0) AS BIGINT
        CASE WHEN coalesce(s.n, 0) = 0 THEN 'no_players'
             WHEN coalesce(s.pts, 0) = t.pts AND coalesce(s.reb, 0) = t.reb THEN 'match' ELSE 'mismatch' END AS status
 FROM team t LEFT JOIN s USING (team, game_date)"""
+
+
+def _spread_sql(c: str) -> str:
+    return f"CASE WHEN lower({q.strip(c)}) = 'pk' THEN 0.0 ELSE {q.number(c)} END"
+
+
+ODDS_LINE_MOVEMENT_SQL = "WITH " + GRADED_CTE + f""",
+ranked AS (
+  SELECT m.*, o.open, row_number() OVER (PARTITION BY game_id ORDER BY ({q.number('m.ml')}) IS NULL,
+                                         {q.number('m.ml')} DESC, odds_src_row) AS place,
+         count(*) OVER (PARTITION BY game_id) AS n_rows,
+         count({q.number('m.ml')}) OVER (PARTITION BY game_id) > 0 AS known
+  FROM matched m JOIN odds_lines o ON o.src_row = m.odds_src_row),
+t AS (SELECT game_id, known, {q.number('open')} AS total_open, {q.number('close')} AS total_close,
+             CAST(final + g.pts AS INTEGER) AS total_score
+      FROM ranked r LEFT JOIN team_games g ON g.team = r.opponent AND g.game_date = r.game_date
+      WHERE n_rows = 2 AND place = 1),
+s AS (SELECT game_id, {_spread_sql('open')} AS spread_open, {_spread_sql('close')} AS spread_close
+      FROM ranked WHERE n_rows = 2 AND place = 2)
+SELECT game_id, CASE WHEN known THEN total_open END, CASE WHEN known THEN total_close END,
+       CASE WHEN known THEN total_close - total_open END, CASE WHEN known THEN spread_open END,
+       CASE WHEN known THEN spread_close END, CASE WHEN known THEN spread_close - spread_open END,
+       CASE WHEN known THEN total_score END,
+       CASE WHEN known THEN abs(total_close - total_score) < abs(total_open - total_score) END
+FROM t JOIN s USING (game_id)"""

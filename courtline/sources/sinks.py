@@ -9,12 +9,14 @@ table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.merge import merge_latest
-from courtline.session import shared_dir
+from courtline.session import run_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
@@ -33,10 +35,22 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for plans that use its rows several times."""
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
+# Rows that one file of a partitioned table holds, about; a larger partition gets several files.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_parallelism(df: DataFrame) -> int:
     """Tasks for a partitioned write: the session's shuffle partition count.
 
@@ -47,14 +61,26 @@ def write_parallelism(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = True) -> None:
-    if cluster:
-        df = df.repartition(write_parallelism(df), *partition_by)
+def spread(df: DataFrame, partition_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """``df`` shuffled for a partitioned write: a partition's rows go to as many tasks as it fills files.
+
+    One busy game date may hold most rows of a batch; its rows are dealt by
+    a hash of the whole row. ``df`` is read twice, so pass stored rows.
+    """
+    pieces = (df.groupBy(*partition_by).count()
+              .select(*partition_by, F.ceil(F.col("count") / rows_per_file).alias("_pieces")))
+    dealt = df.join(pieces, list(partition_by), "left").withColumn(
+        "_piece", F.pmod(F.xxhash64(*df.columns), F.coalesce("_pieces", F.lit(1))))
+    return dealt.repartition(write_parallelism(df), *partition_by, "_piece").select(*df.columns)
+
+
+def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as Hadoop names it, and the file system that holds it."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -81,7 +107,7 @@ def read_partitions(spark: SparkSession, path: str, schema, partition_by: Sequen
     Only the listed folders are opened, so the cost does not grow with the
     number of partitions in the table.
     """
-    root, fs = _fs(spark, path)
+    root, fs = hadoop_path(spark, path)
     if not fs.exists(root):
         return None
     present = {st.getPath().getName() for st in fs.listStatus(root)}
@@ -90,7 +116,7 @@ def read_partitions(spark: SparkSession, path: str, schema, partition_by: Sequen
         folder = _folder(path, partition_by, v)
         if folder[len(path.rstrip("/")) + 1:].split("/")[0] not in present:
             continue
-        p, _ = _fs(spark, folder)
+        p, _ = hadoop_path(spark, folder)
         if len(partition_by) == 1 or fs.exists(p):
             folders.append(folder)
     if not folders:
@@ -98,30 +124,55 @@ def read_partitions(spark: SparkSession, path: str, schema, partition_by: Sequen
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
+def _replace_from(spark: SparkSession, staged: str, path: str, schema, partition_by: Sequence[str]) -> None:
+    """Replace, in the table at ``path``, the partitions that the folder ``staged`` holds."""
+    _write_partitions(spark.read.schema(schema).parquet(staged), path, partition_by)
+
+
+def finish_replacement(spark: SparkSession, path: str, schema, partition_by: Sequence[str]) -> None:
+    """Repeat a replacement that a crash cut short, so that no partition stays half replaced.
+
+    Staged rows are complete once their folder has a success file. The
+    folder of a crashed run is marked as applied and left for its owner.
+    """
+    pending, fs = hadoop_path(spark, f"{path}.pending")
+    if not fs.exists(pending):
+        return
+    for status in fs.listStatus(pending):
+        staged = status.getPath().toString()
+        complete, applied = hadoop_path(spark, f"{staged}/_SUCCESS")[0], hadoop_path(spark, f"{staged}/_APPLIED")[0]
+        if fs.exists(complete) and not fs.exists(applied):
+            _replace_from(spark, staged, path, schema, partition_by)
+            fs.create(applied).close()
+
+
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
                       partition_by: Sequence[str], order: Sequence[Column | str] = ()) -> None:
-    """Merge ``updates`` into the keyed Parquet table at ``path``.
+    """Merge ``updates`` into the keyed Parquet table at ``path``, which has one writer at a time.
 
     Per key the winner is chosen as in :func:`merge_latest`. Only the
     partitions that the updates reach are read, merged and rewritten; keys
     must determine the partition values, and partition values must not be
-    null. Merged rows are clustered by partition, so each rewritten
-    partition gets one file. They are checkpointed to the shared folder
-    before the write, so the partitions being replaced are no longer read
-    while they are overwritten, and a lost executor recomputes from the
-    checkpoint. Applying the same updates again leaves the table as it is.
+    null. Merged rows are first written whole to a folder beside the table,
+    then replace the stored partitions. A crash in between loses nothing:
+    the next call repeats the replacement. Applying the same updates again
+    leaves the table as it is.
     """
-    shared_dir(spark)
-    columns = updates.columns
+    finish_replacement(spark, path, updates.schema, partition_by)
     values = partition_values(updates, partition_by)
     if not values:
         return
-    stored = read_partitions(spark, path, updates.schema, partition_by, values)
-    if stored is not None:
-        stored = stored.select(*columns)
-    merged = merge_latest(stored, updates, keys, order, cluster_by=partition_by,
-                          cluster_into=write_parallelism(updates)).checkpoint(eager=True)
-    _write_partitions(merged, path, partition_by, cluster=False)
+    stored_rows = read_partitions(spark, path, updates.schema, partition_by, values)
+    merged = merge_latest(stored_rows, updates, keys, order).persist()
+    staged = f"{path}.pending/{uuid.uuid4().hex}"
+    try:
+        (spread(merged, partition_by).write.option("partitionOverwriteMode", "static")
+         .partitionBy(*partition_by).parquet(staged))
+    finally:
+        merged.unpersist()
+    _replace_from(spark, staged, path, updates.schema, partition_by)
+    folder, fs = hadoop_path(spark, staged)
+    fs.delete(folder, True)
 
 
 def land_batch(batch: DataFrame, path: str, partition_by: Sequence[str], batch_id: int) -> None:
@@ -129,9 +180,10 @@ def land_batch(batch: DataFrame, path: str, partition_by: Sequence[str], batch_i
 
     Rows go to partitions ``(*partition_by, batch_id)``; a replay of the
     same batch overwrites exactly the folders of its first attempt, so rows
-    never land twice.
+    never land twice. ``batch`` is read twice, so pass it persisted.
     """
-    _write_partitions(batch.withColumn("batch_id", F.lit(int(batch_id))), path, [*partition_by, "batch_id"])
+    _write_partitions(spread(batch, partition_by).withColumn("batch_id", F.lit(int(batch_id))), path,
+                      [*partition_by, "batch_id"])
 
 
 def replace_partitions(result: DataFrame, path: str, partition_by: Sequence[str], scope: DataFrame) -> None:
@@ -143,11 +195,15 @@ def replace_partitions(result: DataFrame, path: str, partition_by: Sequence[str]
     replaces its old rows; :func:`read_live` drops such rows.
     """
     columns = result.columns
+    result = result.persist()
     empty = scope.select(*partition_by).distinct().join(result.select(*partition_by).distinct(),
                                                        list(partition_by), "left_anti")
     placeholders = empty.select(*[F.col(c) if c in partition_by
                                   else F.lit(None).cast(result.schema[c].dataType).alias(c) for c in columns])
-    _write_partitions(result.unionByName(placeholders), path, partition_by)
+    try:
+        _write_partitions(spread(result, partition_by).unionByName(placeholders), path, partition_by)
+    finally:
+        result.unpersist()
 
 
 def read_live(spark: SparkSession, path: str, schema, key: str) -> DataFrame:
