@@ -7,6 +7,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 CASES = [
+    (p.player_identities_job, p.PLAYER_IDENTITIES_SQL),
     (p.top_players_job, p.TOP_PLAYERS_SQL),
     (p.rolling_player_form_job, p.ROLLING_PLAYER_FORM_SQL),
     (p.player_efficiency_job, p.PLAYER_EFFICIENCY_SQL),

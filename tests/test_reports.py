@@ -5,6 +5,7 @@ from tests.compare import assert_same
 from tests.conftest import data_dir
 
 CASES = [
+    (r.odds_line_movement_job, r.ODDS_LINE_MOVEMENT_SQL),
     (r.date_overlap_job, r.DATE_OVERLAP_SQL),
     (r.join_coverage_job, r.JOIN_COVERAGE_SQL),
     (r.team_over_under_record_job, r.TEAM_OVER_UNDER_RECORD_SQL),
