@@ -13,7 +13,9 @@ threshold, and linked documents form a group, named by its smallest id.
    one even where they were tied to different third ones.
 4. Inside each cluster full sets decide: documents outside the largest group found so far
    are compared with all others, until no two groups can be linked. No pairs leave the task.
-   A cluster above BLOCK_SHINGLES is dealt into blocks, and each pair of blocks is one task.
+   A large cluster is dealt into blocks, one a task. Two guides, documents present in every
+   block, join what its blocks find, which settles most of a group of near copies. Only the
+   documents still outside the cluster's largest group then meet all its blocks.
 
 Null, empty and blank texts have no shingles and are linked with nothing. Rows that repeat an
 id are in one group with it if their texts are linked.
@@ -40,7 +42,8 @@ HASHES = BANDS * ROWS
 BITS = 4
 #: Ties estimated below this are no part of a cluster.
 LEAST_ESTIMATE = 0.4
-BLOCK_SHINGLES = 2_000_000
+#: Shingles that one task links at a time, the fewest documents of a block, and the most shingles of one.
+TASK_SHINGLES, LEAST_SETS, MOST_SHINGLES = 100_000, 32, 2_000_000
 
 _RANDOM = np.random.default_rng(3)
 _FACTORS = _RANDOM.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -162,33 +165,68 @@ def _link_clusters(words: int, percent: int, rows: pd.DataFrame) -> pd.DataFrame
     return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Ties (a, b) between documents that full sets link, directly or through others."""
-    members = clusters.join(sizes, clusters["id"] == sizes["rep"]).select("id", "component", "n_shingles").checkpoint()
-    totals = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    everything = members.agg(F.sum("n_shingles")).first()[0] or 0
-    bins = max(1, -(-4 * everything // BLOCK_SHINGLES))
-    blocks = F.ceil(F.col("total") / F.lit(BLOCK_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # Each document goes to every pair of blocks that has its own; one pair in a small cluster.
-    placed = (members.join(totals, "component").withColumn("blocks", blocks).withColumn("own", own)
-              .select(F.col("id").alias("member"), F.col("component").alias("cluster"), "blocks",
-                      F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-                          F.least(other, F.col("own")).alias("low"), F.greatest(other, F.col("own")).alias("high"))))
-                      .alias("pair")))
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster"))
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(placed, F.col("doc_id") == F.col("member"))
-             .select("doc_id", "text", "cluster", (F.col("blocks") == 1).alias("small"), task.alias("task"), "pair"))
+def _block_count(shingles: Column, sets: Column) -> Column:
+    """Blocks that a cluster is dealt into: by its work, but of LEAST_SETS or more, and never above MOST_SHINGLES."""
+    by_work = F.least(F.ceil(shingles / F.lit(TASK_SHINGLES)), F.floor(sets / F.lit(LEAST_SETS)))
+    return F.greatest(by_work, F.ceil(shingles / F.lit(MOST_SHINGLES)), F.lit(1)).cast("int")
+
+
+def _links(docs: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Ties (a, b) that full sets give inside each task; ``placed`` has (member, cluster, task...)."""
+    task = [c for c in placed.columns if c.startswith("task")]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(placed, F.col("doc_id") == F.col("member"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         return _link_clusters(words, percent, rows)
-    return texts.groupBy("small", "task", "pair").applyInPandas(link, "a long, b long")
+    return texts.select("doc_id", "text", "cluster", *task).groupBy(*task).applyInPandas(link, "a long, b long")
+
+
+def _numbers(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def confirmed_groups(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, component) of documents that full sets link, directly or through others."""
+    members = clusters.join(sizes, clusters["id"] == sizes["rep"]).select("id", F.col("component").alias("cluster"), "n_shingles")
+    members = members.checkpoint()
+    everything = members.agg(F.sum("n_shingles")).first()[0] or 0
+    bins = max(1, -(-2 * everything // TASK_SHINGLES))
+    chance = F.xxhash64("id")
+    plan = members.groupBy("cluster").agg(
+        _block_count(F.sum("n_shingles"), F.count("*")).alias("blocks"),
+        F.array(F.min_by("id", chance), F.max_by("id", chance)).alias("guides"))
+    own = F.array(F.pmod(chance, F.col("blocks")).cast("int"))
+    dealt = members.join(plan, "cluster").select(
+        F.col("id").alias("member"), "cluster", "n_shingles", "blocks",
+        F.when(F.array_contains("guides", F.col("id")), _numbers(F.col("blocks"))).otherwise(own).alias("own"))
+    alone = F.col("blocks") == 1
+    first = dealt.select(
+        "member", "cluster", alone.alias("task_small"), F.explode("own").alias("task_block"),
+        F.when(alone, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")).alias("task"))
+    groups = connected_components(_links(docs, first, words, percent))
+
+    named = dealt.where("blocks > 1").join(groups, F.col("member") == F.col("id"), "left").select(
+        "member", "cluster", "n_shingles", "blocks", F.coalesce("component", "member").alias("group"))
+    largest = (named.groupBy("cluster", "group").agg(F.count("*").alias("n"))
+               .groupBy("cluster").agg(F.max(F.struct("n", "group"))["group"].alias("largest")))
+    outside = named.join(largest, "cluster").where(F.col("group") != F.col("largest")).drop("group", "largest").checkpoint()
+    if outside.isEmpty():
+        return groups
+    parts = outside.groupBy("cluster").agg(_block_count(F.sum("n_shingles"), F.count("*")).alias("parts"))
+    inner = dealt.join(parts, "cluster").select("member", "cluster", F.explode("own").alias("task_block"), "parts").select(
+        "member", "cluster", "task_block", F.explode(_numbers(F.col("parts"))).alias("task_part"))
+    outer = outside.join(parts, "cluster").select(
+        "member", "cluster", F.explode(_numbers(F.col("blocks"))).alias("task_block"),
+        F.pmod(F.xxhash64("member", F.lit(1)), F.col("parts")).cast("int").alias("task_part"))
+    second = inner.union(outer).distinct().withColumn("task", F.col("cluster"))
+    links = _links(docs, second, words, percent)
+    return connected_components(links.union(groups.select("id", "component")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Per document: n_shingles, component_id (smallest id of its group) and whether it is kept.
 
-    ``docs`` needs doc_id and text; it is read twice.
+    ``docs`` needs doc_id and text; it is read two or three times.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -201,8 +239,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = THRESHOLD_PE
     alone = filled.join(sets.select(F.col("rep").alias("doc_id"), "digest", "n_shingles"), ["doc_id", "digest", "n_shingles"])
     alone = alone.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "rep")
     clusters = candidate_clusters(alone)
-    links = confirmed_links(docs, clusters, alone.select("rep", "n_shingles"), words, percent)
-    groups = connected_components(links)
+    groups = confirmed_groups(docs, clusters, alone.select("rep", "n_shingles"), words, percent)
     named = (sets.join(groups, sets["rep"] == groups["id"], "left")
              .select("digest", "n_shingles", F.coalesce("component", "rep").alias("component_id")))
     out = rows.join(named, ["digest", "n_shingles"], "left").select(

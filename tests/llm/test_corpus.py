@@ -23,9 +23,16 @@ def varied(seed, words=60, changes=0):
     return " ".join(text)
 
 
-def test_near_duplicates_equal_all_pairs(make_docs):
+@pytest.mark.parametrize("block", [None, 1])
+def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch, block):
+    """Also where every cluster of four documents or more is dealt into blocks."""
+    if block:
+        monkeypatch.setattr(near_duplicates, "TASK_SHINGLES", block)
+        monkeypatch.setattr(near_duplicates, "LEAST_SETS", 2)
     texts = [None, "", " \n", "one two", "One  TWO", "one two three", *(varied(s, changes=c) for s in range(6) for c in range(8)),
-             varied(1, words=9000), varied(1, words=9000, changes=40), varied(0)]
+             varied(1, words=9000), varied(1, words=9000, changes=40), varied(0),
+             # A chain: each text is linked to the next ones only, and its ends are far apart.
+             *(" ".join(varied(7, words=300).split()[at:at + 100]) for at in range(0, 200, 8))]
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
