@@ -19,6 +19,8 @@ from courtline.sources.tables import RawTables
 
 # Team stats whose three-game means describe a team's form.
 FORM_STATS = ["pts", "fgp", "three_pp", "ftp", "reb", "ast", "tov", "ortg", "drtg", "netrtg"]
+# Ratings that need the opponent's points.
+OPPONENT_RATINGS = {"drtg", "netrtg"}
 # Opponent stats whose rolling means describe the opponent's own form.
 OPPONENT_FORM_STATS = ["pts", "fgp", "reb", "ast"]
 # Seasonal order of a team's games.
@@ -29,33 +31,40 @@ def load_team_games(spark: SparkSession, root: str) -> DataFrame:
     return team_games(typed_team_box(RawTables(spark, root).team_box))
 
 
+def with_own_rating(games: DataFrame) -> DataFrame:
+    """Add poss and ortg, which need this side's row only; zero possessions give a null rating."""
+    return (games.withColumn("poss", possessions("fga", "oreb", "tov", "fta"))
+            .withColumn("ortg", per_100("pts", "poss")))
+
+
 def with_ratings(games: DataFrame) -> DataFrame:
     """Add poss, ortg, drtg and netrtg from this side's and the opponent's points.
 
     Zero possessions give null ratings; a missing opponent gives null drtg
     and netrtg.
     """
-    g = with_opponent(games, ["pts"])
-    poss = possessions("fga", "oreb", "tov", "fta")
-    return (g.withColumn("poss", poss)
-            .withColumns({"ortg": per_100("pts", "poss"), "drtg": per_100("pts_opponent", "poss")})
+    return (with_own_rating(with_opponent(games, ["pts"]))
+            .withColumn("drtg", per_100("pts_opponent", "poss"))
             .withColumn("netrtg", F.col("ortg") - F.col("drtg")))
 
 
-def form_inputs(games: DataFrame) -> DataFrame:
-    """Team-games with the ten form stats, nulls and non-numbers as zero."""
-    rated = with_ratings(games)
-    return rated.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FORM_STATS})
+def form_inputs(games: DataFrame, stats=FORM_STATS) -> DataFrame:
+    """Team-games with the given form stats, nulls and non-numbers as zero.
+
+    Opponents are joined only for the stats that depend on them.
+    """
+    rated = with_ratings(games) if OPPONENT_RATINGS & set(stats) else with_own_rating(games)
+    return rated.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in stats})
 
 
 def rolling_team_form(games: DataFrame, stats=FORM_STATS) -> DataFrame:
     """Three-game means (this game and two before) per team and season."""
-    return rolling_mean(form_inputs(games), ["team", "season"], GAME_ORDER, stats)
+    return rolling_mean(form_inputs(games, stats), ["team", "season"], GAME_ORDER, stats)
 
 
 def pregame_form(games: DataFrame, stats=FORM_STATS) -> DataFrame:
     """Means of the three previous games of the team's season, excluding this one."""
-    return rolling_mean(form_inputs(games), ["team", "season"], GAME_ORDER, stats,
+    return rolling_mean(form_inputs(games, stats), ["team", "season"], GAME_ORDER, stats,
                         include_current=False, suffix="_pregame_avg")
 
 
