@@ -171,14 +171,14 @@ def _block_count(shingles: Column, sets: Column) -> Column:
     return F.greatest(by_work, F.ceil(shingles / F.lit(MOST_SHINGLES)), F.lit(1)).cast("int")
 
 
-def _links(docs: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
     """Ties (a, b) that full sets give inside each task; ``placed`` has (member, cluster, task...)."""
     task = [c for c in placed.columns if c.startswith("task")]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(placed, F.col("doc_id") == F.col("member"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         return _link_clusters(words, percent, rows)
-    return texts.select("doc_id", "text", "cluster", *task).groupBy(*task).applyInPandas(link, "a long, b long")
+    rows = texts.join(placed, F.col("doc_id") == F.col("member")).select("doc_id", "text", "cluster", *task)
+    return rows.groupBy(*task).applyInPandas(link, "a long, b long")
 
 
 def _numbers(count: Column) -> Column:
@@ -189,6 +189,10 @@ def confirmed_groups(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, wor
     """(id, component) of documents that full sets link, directly or through others."""
     members = clusters.join(sizes, clusters["id"] == sizes["rep"]).select("id", F.col("component").alias("cluster"), "n_shingles")
     members = members.checkpoint()
+    path = run_dir(docs.sparkSession, "cluster-texts")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+     .join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").write.parquet(path))
+    texts = docs.sparkSession.read.parquet(path)
     everything = members.agg(F.sum("n_shingles")).first()[0] or 0
     bins = max(1, -(-2 * everything // TASK_SHINGLES))
     chance = F.xxhash64("id")
@@ -203,7 +207,7 @@ def confirmed_groups(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, wor
     first = dealt.select(
         "member", "cluster", alone.alias("task_small"), F.explode("own").alias("task_block"),
         F.when(alone, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")).alias("task"))
-    groups = connected_components(_links(docs, first, words, percent))
+    groups = connected_components(_links(texts, first, words, percent))
 
     named = dealt.where("blocks > 1").join(groups, F.col("member") == F.col("id"), "left").select(
         "member", "cluster", "n_shingles", "blocks", F.coalesce("component", "member").alias("group"))
@@ -219,14 +223,14 @@ def confirmed_groups(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, wor
         "member", "cluster", F.explode(_numbers(F.col("blocks"))).alias("task_block"),
         F.pmod(F.xxhash64("member", F.lit(1)), F.col("parts")).cast("int").alias("task_part"))
     second = inner.union(outer).distinct().withColumn("task", F.col("cluster"))
-    links = _links(docs, second, words, percent)
+    links = _links(texts, second, words, percent)
     return connected_components(links.union(groups.select("id", "component")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Per document: n_shingles, component_id (smallest id of its group) and whether it is kept.
 
-    ``docs`` needs doc_id and text; it is read two or three times.
+    ``docs`` needs doc_id and text; it is read twice.
     """
     spark = docs.sparkSession
     ship_package(spark)
