@@ -171,14 +171,12 @@ def _block_count(shingles: Column, sets: Column) -> Column:
     return F.greatest(by_work, F.ceil(shingles / F.lit(MOST_SHINGLES)), F.lit(1)).cast("int")
 
 
-def _links(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
-    """Ties (a, b) that full sets give inside each task; ``placed`` has (member, cluster, task...)."""
-    task = [c for c in placed.columns if c.startswith("task")]
-
+def _links(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Ties (a, b) that full sets give inside each task; ``rows`` has (doc_id, text, cluster, task...)."""
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         return _link_clusters(words, percent, rows)
-    rows = texts.join(placed, F.col("doc_id") == F.col("member")).select("doc_id", "text", "cluster", *task)
-    return rows.groupBy(*task).applyInPandas(link, "a long, b long")
+    task = [c for c in rows.columns if c.startswith("task")]
+    return rows.select("doc_id", "text", "cluster", *task).groupBy(*task).applyInPandas(link, "a long, b long")
 
 
 def _numbers(count: Column) -> Column:
@@ -189,10 +187,6 @@ def confirmed_groups(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, wor
     """(id, component) of documents that full sets link, directly or through others."""
     members = clusters.join(sizes, clusters["id"] == sizes["rep"]).select("id", F.col("component").alias("cluster"), "n_shingles")
     members = members.checkpoint()
-    path = run_dir(docs.sparkSession, "cluster-texts")
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-     .join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").write.parquet(path))
-    texts = docs.sparkSession.read.parquet(path)
     everything = members.agg(F.sum("n_shingles")).first()[0] or 0
     bins = max(1, -(-2 * everything // TASK_SHINGLES))
     chance = F.xxhash64("id")
@@ -201,29 +195,34 @@ def confirmed_groups(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, wor
         F.array(F.min_by("id", chance), F.max_by("id", chance)).alias("guides"))
     own = F.array(F.pmod(chance, F.col("blocks")).cast("int"))
     dealt = members.join(plan, "cluster").select(
-        F.col("id").alias("member"), "cluster", "n_shingles", "blocks",
+        F.col("id").alias("doc_id"), "cluster", "n_shingles", "blocks",
         F.when(F.array_contains("guides", F.col("id")), _numbers(F.col("blocks"))).otherwise(own).alias("own"))
     alone = F.col("blocks") == 1
     first = dealt.select(
-        "member", "cluster", alone.alias("task_small"), F.explode("own").alias("task_block"),
+        "doc_id", "cluster", alone.alias("task_small"), F.posexplode("own").alias("copy", "task_block"),
         F.when(alone, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")).alias("task"))
-    groups = connected_components(_links(texts, first, words, percent))
+    # All texts are shuffled once; what follows reads those of clusters.
+    path = run_dir(docs.sparkSession, "cluster-texts")
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(first, "doc_id").write.parquet(path)
+    texts = docs.sparkSession.read.parquet(path)
+    groups = connected_components(_links(texts, words, percent))
 
-    named = dealt.where("blocks > 1").join(groups, F.col("member") == F.col("id"), "left").select(
-        "member", "cluster", "n_shingles", "blocks", F.coalesce("component", "member").alias("group"))
+    named = dealt.where("blocks > 1").join(groups, F.col("doc_id") == F.col("id"), "left").select(
+        "doc_id", "cluster", "n_shingles", "blocks", F.coalesce("component", "doc_id").alias("group"))
     largest = (named.groupBy("cluster", "group").agg(F.count("*").alias("n"))
                .groupBy("cluster").agg(F.max(F.struct("n", "group"))["group"].alias("largest")))
     outside = named.join(largest, "cluster").where(F.col("group") != F.col("largest")).drop("group", "largest").checkpoint()
     if outside.isEmpty():
         return groups
     parts = outside.groupBy("cluster").agg(_block_count(F.sum("n_shingles"), F.count("*")).alias("parts"))
-    inner = dealt.join(parts, "cluster").select("member", "cluster", F.explode("own").alias("task_block"), "parts").select(
-        "member", "cluster", "task_block", F.explode(_numbers(F.col("parts"))).alias("task_part"))
+    inner = dealt.join(parts, "cluster").select("doc_id", F.explode("own").alias("task_block"), "parts", "cluster").select(
+        "doc_id", "cluster", "task_block", F.explode(_numbers(F.col("parts"))).alias("task_part"))
     outer = outside.join(parts, "cluster").select(
-        "member", "cluster", F.explode(_numbers(F.col("blocks"))).alias("task_block"),
-        F.pmod(F.xxhash64("member", F.lit(1)), F.col("parts")).cast("int").alias("task_part"))
+        "doc_id", "cluster", F.explode(_numbers(F.col("blocks"))).alias("task_block"),
+        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts")).cast("int").alias("task_part"))
     second = inner.union(outer).distinct().withColumn("task", F.col("cluster"))
-    links = _links(texts, second, words, percent)
+    once = texts.where("copy = 0 and not task_small").select("doc_id", "text").join(second, "doc_id")
+    links = _links(once, words, percent)
     return connected_components(links.union(groups.select("id", "component")))
 
 
