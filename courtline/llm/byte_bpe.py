@@ -16,7 +16,7 @@ import base64
 import re
 import unicodedata
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -113,8 +113,15 @@ class ByteBpe:
     def __init__(self, ranks: bytes):
         self.tokens = read_ranks(ranks)
         self.lengths = np.array([len(t) for t in self.tokens])
-        self.tokenizer = merge_tokenizer(self.tokens)
-        self.known = PieceIds(self.tokenizer)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Built when a text is encoded; tasks that only decode do without its memory."""
+        return merge_tokenizer(self.tokens)
+
+    @cached_property
+    def known(self) -> PieceIds:
+        return PieceIds(self.tokenizer)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, packed."""
