@@ -6,11 +6,13 @@ threshold, and linked documents form a group, named by its smallest id.
 
 1. Equal sets are found by a digest; one document stands for each.
 2. Each set gets HASHES minima. Bands of ROWS minima give candidates: documents that share
-   a band are tied to the smallest id in it, so a band with n documents gives n - 1 ties.
+   a band are tied to its centre, the smallest id in it.
 3. Only the low bits of the minima are kept, packed. The bits that agree, less those that
    agree by chance, estimate the similarity of each tie, and ties far below the threshold
-   go. What stays together is a cluster: much wider than a group, so linked documents share
-   one even where they were tied to different third ones.
+   go. Documents close to the centre are settled, since whatever they link with is tied to it
+   too. Those left in the band get further centres of their own, until none is left. What
+   stays together is a cluster: much wider than a group, so linked documents share one even
+   where they were tied to different third ones.
 4. Inside each cluster full sets decide: documents outside the largest group found so far
    are compared with all others, until no two groups can be linked. No pairs leave the task.
    A large cluster is dealt into blocks, one a task. Two guides, documents present in every
@@ -42,6 +44,10 @@ HASHES = BANDS * ROWS
 BITS = 4
 #: Ties estimated below this are no part of a cluster.
 LEAST_ESTIMATE = 0.4
+#: From this estimate on a centre settles a document. One that settles none needs only ties that may be links.
+SETTLED, LEAST_LINK = 0.7, 0.6
+#: Documents left in a band that one task compares at a time, halved, and rows of one task.
+BLOCK_SETS, TASK_ROWS = 1_000, 50_000
 #: Shingles that one task links at a time, the fewest documents of a block, and the most shingles of one.
 TASK_SHINGLES, LEAST_SETS, MOST_SHINGLES = 100_000, 32, 2_000_000
 
@@ -110,6 +116,48 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - apart / HASHES - chance) / (1 - chance)
 
 
+def _centre_ties(ids: np.ndarray, packed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ties (documents, centre) in one band: each centre is the smallest id that none before it settled."""
+    order = np.argsort(ids)
+    ids, packed = ids[order], packed[order]
+    chance = 1 / (1 << BITS)
+    while len(ids) > 1:
+        differs = packed[1:] ^ packed[0]
+        for step in (1, 2):
+            differs |= differs >> np.uint64(step)
+        apart = np.bitwise_count(differs & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
+        alike = 1 - apart / HASHES / (1 - chance)
+        settled = alike >= SETTLED
+        tied = ids[1:][alike >= (LEAST_ESTIMATE if settled.any() else LEAST_LINK)]
+        yield tied, np.full(len(tied), ids[0])
+        ids, packed = ids[1:][~settled], packed[1:][~settled]
+
+
+def _further_ties(rest: DataFrame) -> DataFrame:
+    """(a, b) ties to further centres; ``rest`` has (band, rep, packed) of documents not settled yet.
+
+    A band with many of them is dealt into blocks, and every two blocks meet in some task.
+    """
+    blocks = F.ceil(F.count("*") / F.lit(BLOCK_SETS)).cast("int")
+    bands = rest.groupBy("band").agg(F.count("*").alias("n"), blocks.alias("blocks")).where("n > 1").checkpoint()
+    rows = bands.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    dealt = rest.join(bands, "band").select(
+        "band", "rep", "packed", "blocks", own.alias("own"), F.explode(_numbers(F.col("blocks"))).alias("other"))
+    dealt = dealt.where("blocks = 1 or own <> other").select(
+        F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "rep", "packed")
+
+    def tie(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("meeting")
+        ids, packed = rows["rep"].to_numpy(), np.stack(rows["packed"].to_numpy()).view(np.uint64)
+        starts = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
+        found = [t for i, p in zip(np.split(ids, starts), np.split(packed, starts), strict=True) for t in _centre_ties(i, p)]
+        a, b = (np.concatenate([ids[:0], *(t[i] for t in found)]) for i in (0, 1))
+        return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
+    task = F.pmod(F.xxhash64("meeting"), F.lit(max(1, -(-rows // TASK_ROWS))))
+    return dealt.groupBy(task.alias("task")).applyInPandas(tie, "a long, b long")
+
+
 def candidate_clusters(sets: DataFrame) -> DataFrame:
     """(id, component) of documents tied by a band and a high enough estimate.
 
@@ -117,12 +165,17 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     """
     banded = sets.select("rep", F.explode("bands").alias("band"))
     centres = banded.groupBy("band").agg(F.min("rep").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    ties = banded.join(centres, "band").where("rep <> centre").select("rep", "centre").distinct()
+    ties = banded.join(centres, "band").where("rep <> centre").groupBy("rep", "centre").agg(F.collect_list("band").alias("shared"))
     packed = sets.select("rep", "packed")
-    near = (ties.join(packed, "rep")
-            .join(packed.select(F.col("rep").alias("centre"), F.col("packed").alias("other")), "centre")
-            .where(estimated_similarity(F.col("packed"), F.col("other")) >= LEAST_ESTIMATE))
-    return connected_components(near.select(F.col("rep").alias("a"), F.col("centre").alias("b")))
+    estimated = (ties.join(packed, "rep")
+                 .join(packed.select(F.col("rep").alias("centre"), F.col("packed").alias("other")), "centre")
+                 .withColumn("alike", estimated_similarity(F.col("packed"), F.col("other"))))
+    left = F.col("alike") < SETTLED
+    estimated = estimated.select("rep", "centre", "alike", F.when(left, F.col("packed")).alias("packed"),
+                                 F.when(left, F.col("shared")).alias("shared")).checkpoint()
+    near = estimated.where(F.col("alike") >= LEAST_ESTIMATE).select(F.col("rep").alias("a"), F.col("centre").alias("b"))
+    rest = estimated.where(left).select("rep", "packed", F.explode("shared").alias("band"))
+    return connected_components(near.union(_further_ties(rest)))
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:

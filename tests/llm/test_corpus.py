@@ -48,6 +48,19 @@ def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch, block):
     assert near_duplicates.near_duplicates(make_docs([])).count() == 0
 
 
+@pytest.mark.parametrize("block", [None, 4])
+def test_near_copies_behind_many_excerpts(make_docs, monkeypatch, block):
+    """Excerpts with smaller ids lead every band of the near copies and are near none; also where bands are dealt into blocks."""
+    if block:
+        monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+    stock, chosen = [f"w{i}" for i in range(300)], random.Random(5)
+    texts = [" ".join(chosen.sample(stock, 75)) for _ in range(2500)]
+    first = len(texts)
+    texts += [" ".join(stock), " ".join([*stock[30:], *(f"x{i}" for i in range(30))])]
+    rows = near_duplicates.near_duplicates(make_docs(texts), words=1).where("component_id <> doc_id").collect()
+    assert [(r["doc_id"], r["component_id"]) for r in rows] == [(first + 1, first)]
+
+
 def test_spelling_adds_up_all_segmentations():
     lattice = lattice_lm.Lattice(MODEL)
     weights = np.log(np.random.default_rng(1).dirichlet(np.ones(lattice.size)))
