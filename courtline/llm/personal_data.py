@@ -11,7 +11,7 @@ Kinds, in the order in which spans are listed:
   have 13 to 19 digits and a right Luhn digit, phones 9 to 15 digits after a plus sign;
 - ``mailbox``: an email address whose local part begins with other letters, whole;
 - ``login``: user name and password in a URL;
-- ``account``: after a cue such as "account no", an IBAN with right check digits, or 8 to 17 digits.
+- ``account``: after a cue such as "account no" in any letter case, an IBAN with right check digits, or 8 to 17 digits.
 
 Offsets count code points, ends are exclusive. Null and empty texts have no spans.
 """
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -52,8 +53,8 @@ def _anchors() -> ahocorasick.Automaton:
     for word, kind in [("@", "@"), ("+", "+"), *((d, "0") for d in _DIGITS), *((s, "/") for s in _SCHEMES)]:
         automaton.add_word(word, (kind, len(word)))
     for cue in _CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(form, ("#", len(form)))
+        for form in product(*({c, c.upper()} for c in cue)):
+            automaton.add_word("".join(form), ("#", len(cue)))
     automaton.make_automaton()
     return automaton
 

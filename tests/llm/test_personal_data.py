@@ -38,3 +38,12 @@ def test_masking_and_report(make_docs):
     rows = {r["doc_id"]: r for r in pii.span_report(docs).collect()}
     assert (rows[2]["n_email"], rows[2]["n_ip"], rows[2]["n_card"], rows[2]["n_phone"]) == (1, 1, 0, 0)
     assert rows[2]["spans"] == "email:11:32,ip:36:44,mailbox:9:32" and rows[0]["spans"] == ""
+
+
+def test_account_cues_in_any_letter_case(make_docs):
+    """The numbers are made up for the test."""
+    cues = ["Account No", "Account Number", "account No", "ACCOUNT number", "account no", "Acct", "Iban"]
+    docs = make_docs([f"{cue}: 12345678" for cue in cues])
+    assert [r[0] for r in docs.orderBy("doc_id").select(pii.masked(F.col("text"))).collect()] == [f"{cue}: [ACCOUNT]" for cue in cues]
+    assert [r["spans"] for r in pii.span_report(docs).orderBy("doc_id").collect()] == [
+        f"account:{len(cue) + 2}:{len(cue) + 10}" for cue in cues]
