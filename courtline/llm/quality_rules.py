@@ -36,30 +36,24 @@ MIN_COMMON = 30
 MAX_CLASS_DIVERGENCE = 0.1
 MAX_WORD_DIVERGENCE = 0.6
 
-_POSITION_BITS = 24
-
 
 def _repeated_words(words: str) -> list[tuple[str, Column]]:
     """Steps to the number of words in three-word windows that occur twice or more.
 
-    Each window becomes one number, its hash above its position, so one sort of numbers
-    brings equal windows together.
+    Each window becomes its hash and its position, so one sort brings equal windows together.
     """
-    position = F.lit((1 << _POSITION_BITS) - 1)
-
     def word(i: Column) -> Column:
         return F.get(words, i)
 
     def same(x: Column, other: Column) -> Column:
-        return F.shiftright(x.bitwiseXOR(other), _POSITION_BITS) == 0
+        return x["hash"] == other["hash"]
 
-    windows = F.transform(words, lambda w, i: F.shiftleft(F.xxhash64(w, word(i + 1), word(i + 2)), _POSITION_BITS)
-                          .bitwiseOR(i.cast("long")))
+    windows = F.transform(words, lambda w, i: F.struct(F.xxhash64(w, word(i + 1), word(i + 2)).alias("hash"), i.alias("at")))
     return [
         ("windows", F.sort_array(F.slice(windows, 1, F.greatest(F.size(words) - 2, F.lit(0))))),
         ("repeats", F.sort_array(F.transform(
             F.filter("windows", lambda x, i: same(x, F.get("windows", i - 1)) | same(x, F.get("windows", i + 1))),
-            lambda x: x.bitwiseAND(position)))),
+            lambda x: x["at"]))),
         ("n_repeat_words", F.aggregate(
             F.transform("repeats", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("repeats", i + 1) - p, F.lit(3)))),
             F.lit(0).cast("long"), lambda total, n: total + n)),

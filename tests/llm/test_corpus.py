@@ -102,6 +102,13 @@ def test_rules_on_odd_documents(make_docs):
     assert quality_rules.judge(statistics.limit(0), {}).count() == 0
 
 
+def test_windows_with_partly_equal_hashes_are_no_repeats(make_docs):
+    """The hashes of "a b w1798703" and "a b w3961601" have the same 40 low bits."""
+    docs = make_docs(["a b w1798703 x a b w3961601", "a b w1798703 x a b w1798703"])
+    rows = quality_rules.text_statistics(docs).orderBy("doc_id").collect()
+    assert [r["n_repeat_words"] for r in rows] == [0, 6]
+
+
 def test_mixing_draws_every_document_and_flattens_sources(make_docs):
     texts = [PROSE] * 900 + [None, "", *([PROSE] * 98)]
     sources = ["big"] * 900 + [None] * 50 + ["small"] * 50
