@@ -144,7 +144,8 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _loaded(ranks: bytes) -> ByteBpe:
+def loaded(ranks: bytes) -> ByteBpe:
+    """The coder of a rank file, built once in a process."""
     return ByteBpe(ranks)
 
 
@@ -162,7 +163,7 @@ def _lists(packed: list[bytes]) -> pa.ListArray:
 def token_ids(text: Column, ranks: Broadcast) -> Column:
     """Ids of each text, an array of int; an empty array for null and empty texts."""
     def encode(texts: pa.Array) -> pa.Array:
-        coder = _loaded(ranks.value)
+        coder = loaded(ranks.value)
         return _lists([coder.encode(t.as_py() or "") for t in texts])
     return F.arrow_udf(encode, "array<int>")(text)
 
@@ -170,7 +171,7 @@ def token_ids(text: Column, ranks: Broadcast) -> Column:
 def token_starts(text: Column, ids: Column, ranks: Broadcast) -> Column:
     """For each id, the character offset in the text where its token begins."""
     def locate(texts: pa.Array, rows: pa.Array) -> pa.Array:
-        coder = _loaded(ranks.value)
+        coder = loaded(ranks.value)
         return _lists([coder.starts(t.as_py() or "", np.array(r.as_py() or [], dtype=np.int64))
                        .astype("<i4").tobytes() for t, r in zip(texts, rows, strict=True)])
     return F.arrow_udf(locate, "array<int>")(text, ids)
@@ -184,7 +185,7 @@ def _rows(ids: pa.Array) -> list[np.ndarray]:
 def token_bytes(ids: Column, ranks: Broadcast) -> Column:
     """The bytes that each array of ids stands for; no bytes for null."""
     def decode(rows: pa.Array) -> pa.Array:
-        coder = _loaded(ranks.value)
+        coder = loaded(ranks.value)
         return pa.array([coder.decode(r) for r in _rows(rows)], pa.binary())
     return F.arrow_udf(decode, "binary")(ids)
 
@@ -192,28 +193,36 @@ def token_bytes(ids: Column, ranks: Broadcast) -> Column:
 def token_text(ids: Column, ranks: Broadcast) -> Column:
     """The text of each array of ids; characters cut apart give U+FFFD."""
     def decode(rows: pa.Array) -> pa.Array:
-        coder = _loaded(ranks.value)
+        coder = loaded(ranks.value)
         return pa.array([coder.decode(r).decode(errors="replace") for r in _rows(rows)], pa.string())
     return F.arrow_udf(decode, "string")(ids)
 
 
-def packed_ids(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, four bytes each."""
-    def pack(rows: pa.Array) -> pa.Array:
-        return pa.array([r.astype("<u4").tobytes() for r in _rows(rows)], pa.binary())
-    return F.arrow_udf(pack, "binary")(ids)
+def round_trip(text: Column, ranks: Broadcast) -> Column:
+    """Struct (ids, packed, decoded) of each text, which is encoded once.
 
+    ``packed`` holds the ids as little-endian unsigned 32-bit integers, and ``decoded`` the
+    bytes that the ids stand for.
+    """
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        coder = loaded(ranks.value)
+        packed = [coder.encode(t.as_py() or "") for t in texts]
+        decoded = [coder.decode(np.frombuffer(p, dtype="<u4")) for p in packed]
+        return pa.StructArray.from_arrays([_lists(packed), pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())],
+                                          ["ids", "packed", "decoded"])
+    return F.arrow_udf(there_and_back, "ids array<int>, packed binary, decoded binary")(text)
 
-def round_trip(docs: DataFrame, ranks: Broadcast) -> DataFrame:
+
+def round_trip_digests(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     """Per document: token count, digest of the ids, and digest of the bytes decoded from them."""
-    encoded = docs.select("doc_id", token_ids(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(token_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2("coded.packed", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def round_trip_job(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document and decode its ids; one row of digests per document."""
-    return round_trip(read_documents(spark, root), share_ranks(spark))
+    return round_trip_digests(read_documents(spark, root), share_ranks(spark))

@@ -1,4 +1,5 @@
 import base64
+import hashlib
 import os
 
 import numpy as np
@@ -40,6 +41,18 @@ def test_columns_encode_decode_and_locate(spark, make_docs):
         assert row["starts"] == OTHER.decode_with_offsets(row["ids"])[1]
 
 
+def test_digests_need_one_encoder_call(spark, make_docs):
+    digests = byte_bpe.round_trip_digests(make_docs(ODD), byte_bpe.share_ranks(spark))
+    for i, n_tokens, ids_digest, decoded_digest in digests.collect():
+        text = ODD[i] or ""
+        ids = np.array(OTHER.encode_ordinary(text), dtype="<u4")
+        assert (n_tokens, ids_digest) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
+        assert decoded_digest == hashlib.sha256(text.encode()).hexdigest()
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("there_and_back(") == 1
+    assert byte_bpe.round_trip_digests(make_docs([]), byte_bpe.share_ranks(spark)).count() == 0
+
+
 def test_split_characters_decode_to_replacement_characters(spark):
     ranks = byte_bpe.share_ranks(spark)
     ids = OTHER.encode_ordinary("😀")
