@@ -43,10 +43,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every row, and whether they decode to exactly its text."""
     tables.ship_package(spark)
     ranks = byte_bpe.share_ranks(spark)
-    encoded = docs.select("doc_id", "source", "lang", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"),
-                          byte_bpe.token_ids(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", "source", "lang", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                          (byte_bpe.token_bytes(F.col("ids"), ranks) == F.col("bytes")).alias("exact"))
+    coded = docs.select("doc_id", "source", "lang", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"),
+                        byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "source", "lang", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        (F.col("coded.decoded") == F.col("bytes")).alias("exact"))
 
 
 STAGES = [
