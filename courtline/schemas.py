@@ -4,7 +4,7 @@ Percent and minute columns stay text on read: they carry ``DNP``, ``-``
 and empty strings, which the cleaning functions turn into nulls.
 """
 
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
 # The twenty box-score stat columns, in scraped order.
@@ -71,7 +71,14 @@ STAT_PAGES = StructType(
     [StructField("page_id", LongType()), StructField("url", StringType()),
      StructField("fetched_at", TimestampNTZType()), StructField("html", StringType())])
 
+ROSTERS = StructType(
+    [StructField("roster_row", LongType()), StructField("season", IntegerType()),
+     StructField("team", StringType()), StructField("player_id", LongType()),
+     StructField("player_name", StringType()), StructField("position", StringType()),
+     StructField("born", DateType())])
+
 RAW_SCHEMAS = {
+    "rosters": ROSTERS,
     "team_box": TEAM_BOX,
     "player_box": PLAYER_BOX,
     "odds_lines": ODDS_LINES,

@@ -59,6 +59,10 @@ class RawTables:
     def stat_pages(self) -> DataFrame:
         return read_raw(self.spark, self.root, "stat_pages")
 
+    @cached_property
+    def rosters(self) -> DataFrame:
+        return read_raw(self.spark, self.root, "rosters")
+
 
 def read_seasons(spark: SparkSession, path: str, seasons=None, schema=None) -> DataFrame:
     """A table written partitioned by season, limited to ``seasons`` (all when None).

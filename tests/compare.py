@@ -8,7 +8,7 @@ import os
 import duckdb
 
 RAW = ["team_box", "player_box", "odds_lines", "player_ratings", "league_averages",
-       "team_codes", "stat_pages"]
+       "team_codes", "stat_pages", "rosters"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
