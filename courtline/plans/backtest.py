@@ -54,8 +54,8 @@ def walk_forward_fits(moments: list[tuple]) -> list[tuple]:
     return fits
 
 
-def walk_forward_backtest(rows: DataFrame) -> DataFrame:
-    """Per month: errors of the fit on all earlier rows and of the line, and over/under accuracy.
+def walk_forward_predictions(rows: DataFrame) -> DataFrame:
+    """``rows`` of every month after the first season with ``prediction``, the fit on all earlier rows.
 
     ``rows`` are complete and stored, as they are read twice.
     """
@@ -64,9 +64,13 @@ def walk_forward_backtest(rows: DataFrame) -> DataFrame:
         walk_forward_fits(monthly_moments(rows, [*BACKTEST_FEATURES, TARGET])),
         "month date, train_rows bigint, intercept double, beta array<double>")
     prediction = sum((F.col(f) * F.get("beta", F.lit(i)) for i, f in enumerate(BACKTEST_FEATURES)), F.col("intercept"))
+    return rows.join(fits, "month").withColumn("prediction", prediction)
+
+
+def walk_forward_backtest(rows: DataFrame) -> DataFrame:
+    """Per month: errors of the fit on all earlier rows and of the line, and over/under accuracy."""
     agree = over_under("prediction", "adjusted_close") == over_under(TARGET, "adjusted_close")
-    return (rows.join(fits, "month").withColumn("prediction", prediction)
-            .groupBy("month", "train_rows")
+    return (walk_forward_predictions(rows).groupBy("month", "train_rows")
             .agg(F.count(F.lit(1)).alias("rows"), F.avg(F.abs(F.col("prediction") - F.col(TARGET))).alias("model_mae"),
                  F.avg(F.abs(F.col("adjusted_close") - F.col(TARGET))).alias("line_mae"),
                  F.avg(agree.cast("double")).alias("accuracy")))
@@ -74,3 +78,32 @@ def walk_forward_backtest(rows: DataFrame) -> DataFrame:
 
 def walk_forward_backtest_job(spark: SparkSession, root: str) -> DataFrame:
     return walk_forward_backtest(stored(load_model_rows(spark, root), "walk_forward_backtest"))
+
+
+# Profit of a won bet of one unit at the usual odds of 110 to win 100.
+WIN_PROFIT = 100 / 110
+# Least differences between prediction and line at which a bet is made.
+MIN_GAPS = [0, 2, 5, 10]
+
+
+def betting_returns(predicted: DataFrame, min_gaps: list[int] = MIN_GAPS) -> DataFrame:
+    """Per season and least gap: what one unit on every over or under that the prediction points to has returned.
+
+    A total equal to the line gives the stake back, and a prediction equal to it is no bet.
+    """
+    gap, beyond = F.col("prediction") - F.col("adjusted_close"), F.col(TARGET) - F.col("adjusted_close")
+    won, push = F.signum(gap) == F.signum(beyond), beyond == 0
+    bets = predicted.select(
+        "season", F.abs(gap).alias("gap"), won.alias("won"), push.alias("push"),
+        F.when(push, 0.0).when(won, WIN_PROFIT).otherwise(-1.0).alias("result"),
+        F.explode(F.array(*map(F.lit, min_gaps))).alias("min_gap"))
+    made = (F.col("gap") > 0) & (F.col("gap") >= F.col("min_gap"))
+    return (bets.groupBy("season", "min_gap")
+            .agg(F.count_if(made).alias("bets"), F.count_if(made & F.col("won")).alias("wins"),
+                 F.count_if(made & F.col("push")).alias("pushes"),
+                 F.coalesce(F.sum(F.when(made, F.col("result"))), F.lit(0.0)).alias("profit"))
+            .withColumn("return_rate", F.try_divide("profit", "bets")))
+
+
+def betting_returns_job(spark: SparkSession, root: str) -> DataFrame:
+    return betting_returns(walk_forward_predictions(stored(load_model_rows(spark, root), "betting_returns")))
