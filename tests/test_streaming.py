@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtline.plans import form, games
 from courtline.schemas import PLAYER_BOX
 from courtline.sources.tables import read_raw
-from courtline.streaming import box_ingest, closing_totals, player_games, rolling_form
+from courtline.streaming import box_ingest, closing_totals, incomplete_games, player_games, rolling_form
 from courtline.streaming.runner import StreamPaths, run_available
 from tests.compare import assert_same, assert_same_frames
 from tests.conftest import data_dir
@@ -165,3 +165,21 @@ def test_rolling_form_late_games(spark):
 def test_jobs_match_reference_sql(spark, job, sql):
     root = data_dir("odd")
     assert_same(job(spark, root), root, sql)
+
+
+def test_incomplete_games_in_any_order_after_a_restart(spark):
+    src = data_dir(SOURCE)
+    land, paths = Landing(spark, src), fresh_paths()
+    land.copy_table("team_codes")
+    parts = [(name, part) for name in ("odds_lines", "team_box") for part in land.split(name, 3, "src_row")]
+    for name, part in [parts[0], parts[3]]:
+        land.deliver(name, part)
+    run_available(incomplete_games.start_arrivals(spark, land.root, paths, max_files_per_trigger=1))
+    for name, part in [parts[5], parts[1], parts[4], parts[2], parts[0]]:
+        land.deliver(name, part)
+    run_available(incomplete_games.start_arrivals(spark, land.root, paths, max_files_per_trigger=1))
+    arrivals = incomplete_games.read_arrivals(spark, paths)
+    assert_same(incomplete_games.incomplete_games(arrivals), src, incomplete_games.STREAM_INCOMPLETE_GAMES_SQL)
+    now = dt.datetime(2021, 2, 1)
+    due = incomplete_games.incomplete_games(arrivals, now)
+    assert due.count() > 0 and due.where("game_date >= '2021-01-25'").count() == 0
