@@ -18,7 +18,7 @@ Word statistics are one table row for each distinct word. Frequent words, whose
 bounded, are looked up from a broadcast; each document's other words are joined to the table.
 
 Null, empty and blank texts have the end as their only token. Without any training text all
-probabilities come from spelling with equal weights.
+probabilities come from spelling with equal weights. Rows that repeat an id are scored one by one.
 """
 
 from __future__ import annotations
@@ -226,25 +226,30 @@ def score_tokens(docs: DataFrame, logs: DataFrame) -> DataFrame:
                 at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
                 frequent = keys[at] == found if len(keys) else np.zeros(len(found), dtype=bool)
                 sums = [np.bincount(rows[frequent], v[at[frequent]], minlength=size) for v in values]
-                ids = batch["doc_id"].slice(first, size)
+                ids, texts = (batch[c].slice(first, size) for c in ("doc_id", "digest"))
                 rare = rows[~frequent]
                 none = np.zeros(len(rare))
-                columns = [pa.concat_arrays([ids, ids.take(pa.array(rare))]),
+                columns = [*(pa.concat_arrays([c, c.take(pa.array(rare))]) for c in (ids, texts)),
                            pa.array(np.append(first + np.arange(size), found[~frequent])),
                            pa.array(np.append(np.zeros(size, dtype=bool), np.ones(len(rare), dtype=bool))),
                            pa.array(np.append(counts + 1, none).astype(np.int64)),
                            pa.array(np.append(sums[0], none).astype(np.int64)),
                            *(pa.array(np.append(s, none)) for s in sums[1:])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "word", "rare", "tokens", "known", "base", "score"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "word", "rare", "tokens", "known", "base", "score"])
 
-    parts = docs.select("doc_id", "text").mapInArrow(
-        look_up, "doc_id long, word long, rare boolean, tokens long, known long, base double, score double")
+    parts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(
+        look_up, "doc_id long, digest long, word long, rare boolean, tokens long, known long, base double, score double")
     others = logs.where(F.col("n") < F.lit(float(2 ** least))).select(
         "key", *(F.col(c).alias(f"word_{c}") for c in ("known", "base", "score")))
     joined = parts.join(others, (F.col("word") == F.col("key")) & F.col("rare"), "left")
-    return joined.groupBy("doc_id").agg(
-        F.sum("tokens").alias("n_tokens"),
+    # Equal rows are summed up together and dealt out again.
+    totals = joined.groupBy("doc_id", "digest").agg(
+        F.count_if(~F.col("rare")).alias("copies"), F.sum("tokens").alias("n_tokens"),
         *(F.sum(F.col(c) + F.coalesce(f"word_{c}", F.lit(0))).alias(c) for c in ("known", "base", "score")))
+    return totals.select(
+        "doc_id", *((F.col(c) / F.col("copies")).cast(kind).alias(c)
+                    for c, kind in (("n_tokens", "long"), ("known", "long"), ("base", "double"), ("score", "double"))),
+        F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 
 def score_documents(docs: DataFrame, model: Broadcast) -> DataFrame:

@@ -116,21 +116,29 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - apart / HASHES - chance) / (1 - chance)
 
 
-def _centre_ties(ids: np.ndarray, packed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ties (documents, centre) in one band: each centre is the smallest id that none before it settled."""
+def _centre_ties(ids: np.ndarray, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ties (documents, root) of one band: each centre is the smallest id that none before it settled.
+
+    Only what is tied together matters, so a document has one tie at most, to the smallest id
+    that its ties lead to. Documents that are all half alike would otherwise give a tie for each pair.
+    """
     order = np.argsort(ids)
     ids, packed = ids[order], packed[order]
-    chance = 1 / (1 << BITS)
-    while len(ids) > 1:
-        differs = packed[1:] ^ packed[0]
+    chance, root, left = 1 / (1 << BITS), np.arange(len(ids)), np.arange(len(ids))
+    while len(left) > 1:
+        differs = packed[left[1:]] ^ packed[left[0]]
         for step in (1, 2):
             differs |= differs >> np.uint64(step)
         apart = np.bitwise_count(differs & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
         alike = 1 - apart / HASHES / (1 - chance)
         settled = alike >= SETTLED
-        tied = ids[1:][alike >= (LEAST_ESTIMATE if settled.any() else LEAST_LINK)]
-        yield tied, np.full(len(tied), ids[0])
-        ids, packed = ids[1:][~settled], packed[1:][~settled]
+        tied = left[1:][alike >= (LEAST_ESTIMATE if settled.any() else LEAST_LINK)]
+        met = np.zeros(len(ids), dtype=bool)
+        met[root[tied]] = met[root[left[0]]] = True
+        root[met[root]] = np.flatnonzero(met)[0]
+        left = left[1:][~settled]
+    moved = root != np.arange(len(ids))
+    return ids[moved], ids[root[moved]]
 
 
 def _further_ties(rest: DataFrame) -> DataFrame:
@@ -151,7 +159,7 @@ def _further_ties(rest: DataFrame) -> DataFrame:
         rows = rows.sort_values("meeting")
         ids, packed = rows["rep"].to_numpy(), np.stack(rows["packed"].to_numpy()).view(np.uint64)
         starts = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
-        found = [t for i, p in zip(np.split(ids, starts), np.split(packed, starts), strict=True) for t in _centre_ties(i, p)]
+        found = [_centre_ties(i, p) for i, p in zip(np.split(ids, starts), np.split(packed, starts), strict=True)]
         a, b = (np.concatenate([ids[:0], *(t[i] for t in found)]) for i in (0, 1))
         return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
     task = F.pmod(F.xxhash64("meeting"), F.lit(max(1, -(-rows // TASK_ROWS))))

@@ -99,7 +99,7 @@ def mixing_plan(blocks: DataFrame, max_repeats: float | None = MAX_REPEATS, entr
 
 def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entropy: float | None = None,
                 budget: float | None = None, seed: int = 1) -> DataFrame:
-    """All columns of every drawn document, then ``mix_pass`` and ``mix_position``.
+    """All columns of every drawn document, then ``mix_pass`` and ``mix_position``, which replace those of a mix before.
 
     A document drawn in two passes has two rows. Sorting by pass, position and a hash of the
     id gives each source's training order.
@@ -112,8 +112,9 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entrop
     plan = mixing_plan(spark.read.parquet(path), max_repeats, entropy, budget, seed).select(
         F.col("source_key").alias("mix_source"), F.col("block").alias("mix_block"),
         F.col("pass").alias("mix_pass"), F.col("position").alias("mix_position"))
-    match = (key == F.col("mix_source")) & (block_of(F.col("doc_id"), seed) == F.col("mix_block"))
-    return docs.join(plan, match).drop("mix_source", "mix_block")
+    match = (key == F.col("plan.mix_source")) & (block_of(F.col("doc_id"), seed) == F.col("plan.mix_block"))
+    return (docs.drop("mix_pass", "mix_position").alias("docs").join(plan.alias("plan"), match)
+            .select("docs.*", "plan.mix_pass", "plan.mix_position"))
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:

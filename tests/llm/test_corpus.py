@@ -23,8 +23,8 @@ def varied(seed, words=60, changes=0):
     return " ".join(text)
 
 
-@pytest.mark.parametrize("block", [None, 1])
-def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch, block):
+@pytest.mark.parametrize(("block", "size"), [(None, 5), (1, 5), (None, 4)])
+def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch, block, size):
     """Also where every cluster of four documents or more is dealt into blocks."""
     if block:
         monkeypatch.setattr(near_duplicates, "TASK_SHINGLES", block)
@@ -36,13 +36,13 @@ def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch, block):
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+        sets.append({tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     group = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
-    rows = near_duplicates.near_duplicates(make_docs(texts)).orderBy("doc_id").collect()
+    rows = near_duplicates.near_duplicates(make_docs(texts), words=size).orderBy("doc_id").collect()
     assert [tuple(r) for r in rows] == [(i, len(sets[i]), g, g == i) for i, g in enumerate(group)]
     assert len(set(group)) < len(texts) - 5
     assert near_duplicates.near_duplicates(make_docs([])).count() == 0
@@ -61,6 +61,15 @@ def test_near_copies_behind_many_excerpts(make_docs, monkeypatch, block):
     assert [(r["doc_id"], r["component_id"]) for r in rows] == [(first + 1, first)]
 
 
+def test_documents_of_one_template_give_one_tie_each():
+    """Made-up sketches that agree in two thirds of their minima: no centre settles any."""
+    rng, shared = np.random.default_rng(6), np.random.default_rng(7).integers(0, 16, 128)
+    low = np.where(rng.random((600, 128)) < 0.82, shared, rng.integers(0, 16, (600, 128))).astype(np.uint64)
+    packed = (low.reshape(600, 8, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64)
+    documents, roots = near_duplicates._centre_ties(np.arange(600)[::-1] + 7, packed)
+    assert sorted(documents) == list(range(8, 607)) and set(roots) == {7}
+
+
 def test_spelling_adds_up_all_segmentations():
     lattice = lattice_lm.Lattice(MODEL)
     weights = np.log(np.random.default_rng(1).dirichlet(np.ones(lattice.size)))
@@ -90,6 +99,16 @@ def test_scores_of_odd_documents(spark, make_docs):
     assert rows[2]["n_tokens"] == rows[2]["n_known"] == 1
 
 
+def test_rows_that_share_an_id_have_scores_of_their_own(spark, make_docs):
+    model = spark.sparkContext.broadcast(MODEL)
+    alone = [tuple(r) for r in lattice_lm.score_documents(make_docs([PROSE, "qzx the qzx"]), model).orderBy("doc_id").collect()]
+    docs = make_docs([PROSE, "qzx the qzx"])
+    shared = docs.withColumn("doc_id", F.lit(0)).union(docs.where("doc_id = 0")).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = lattice_lm.score_documents(shared, model).collect()
+    assert sorted(r["n_tokens"] for r in rows) == sorted([alone[0][2], alone[0][2], alone[1][2]])
+    assert len({r["score"] for r in rows}) == 2 and lattice_lm.score_documents(make_docs([]), model).count() == 0
+
+
 def test_rules_on_odd_documents(make_docs):
     texts = [None, "", f"{PROSE}\n{PROSE}\n \n{PROSE} #", PROSE.upper() * 4, *(varied(i, 80) for i in range(3)),
              "\n".join(f"the {i} of" for i in range(90))]
@@ -123,6 +142,12 @@ def test_mixing_draws_every_document_and_flattens_sources(make_docs):
     assert source_mixing.mix_sources(make_docs([])).count() == 0
 
 
+def test_a_mix_can_be_mixed_again(make_docs):
+    docs = make_docs([PROSE] * 50, ["a", "b"] * 25).withColumn("mix_block", F.lit("own")).withColumn("mix_source", F.lit(1))
+    again = source_mixing.mix_sources(source_mixing.mix_sources(docs))
+    assert again.columns == [*docs.columns, "mix_pass", "mix_position"] and again.select("doc_id").distinct().count() == 50
+
+
 def test_bisection_meets_an_entropy(spark):
     sources = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10)], "source_key string, tokens long")
     exponent = source_mixing.find_exponent(sources, None, 0.9)
