@@ -21,22 +21,24 @@ repeat an id are packed one by one. An empty table gives no sequences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.byte_bpe import ByteBpe, loaded, share_ranks
+from courtline.llm.byte_bpe import PATTERN, loaded, read_ranks, share_ranks
 from courtline.llm.tables import read_documents
 
 #: Ends every example.
 CLOSING_ID = 0
 #: This text has an id of its own, which follows those of the rank file.
-SPECIAL, SPECIAL_ID = "<|endoftext|>", 50_256
+SPECIAL = "<|endoftext|>"
 #: Pieces that wait in a task before sequences are packed, and texts that are tokenized at a time.
 WAITING, TEXTS = 1_024, 256
 
@@ -138,17 +140,33 @@ class Packer:
         return chosen
 
 
-def _packed_ids(coder: ByteBpe, text: str | None) -> bytes:
-    special = np.array([SPECIAL_ID], dtype="<u4").tobytes()
-    return special.join(map(coder.encode, (text or "").split(SPECIAL)))
+class Encoder:
+    """Texts to ids, SPECIAL included."""
 
+    def __init__(self, ranks: bytes):
+        self.ranks = ranks
+        ids = {token: i for i, token in enumerate(read_ranks(ranks))}
+        self.special = len(ids)
+        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ids, special_tokens={SPECIAL: self.special})
 
-def _examples(coder: ByteBpe, batch: pa.RecordBatch) -> Iterator[list[Example]]:
-    closing = np.array([CLOSING_ID], dtype="<u4").tobytes()
+    def ids(self, text: str | None) -> np.ndarray:
+        try:
+            return self.encoding.encode_to_numpy(text or "", allowed_special="all")
+        except ValueError:  # a run of white space too long for the library's matcher
+            packed = np.array([self.special], dtype="<u4").tobytes().join(map(loaded(self.ranks).encode, text.split(SPECIAL)))
+            return np.frombuffer(packed, dtype="<u4")
+
+
+@lru_cache(maxsize=2)
+def _encoder(ranks: bytes) -> Encoder:
+    return Encoder(ranks)
+
+
+def _examples(encoder: Encoder, batch: pa.RecordBatch) -> Iterator[list[Example]]:
     for at in range(0, len(batch), TEXTS):
         rows = zip(*(batch[c].slice(at, TEXTS).to_pylist() for c in ("doc_id", "prompt", "text")), strict=True)
-        packed = [(key, _packed_ids(coder, prompt), _packed_ids(coder, text)) for key, prompt, text in rows]
-        yield [Example(key, np.frombuffer(prompt + text + closing, dtype="<u4"), len(prompt) // 4) for key, prompt, text in packed]
+        parts = [(key, encoder.ids(prompt), encoder.ids(text)) for key, prompt, text in rows]
+        yield [Example(key, np.concatenate([prompt, text, [CLOSING_ID]]).astype("<u4"), len(prompt)) for key, prompt, text in parts]
 
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -176,10 +194,10 @@ def pack(examples: DataFrame, ranks: Broadcast, limits: Limits = Limits()) -> Da
     integers. A sequence's pieces have offsets without gaps from 0.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, coder = Packer(limits), loaded(ranks.value)
+        packer, encoder = Packer(limits), _encoder(ranks.value)
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for examples in _examples(coder, batch):
+            for examples in _examples(encoder, batch):
                 packer.add(examples)
                 sequences = []
                 while len(packer.waiting) > WAITING:

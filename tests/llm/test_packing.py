@@ -12,14 +12,14 @@ from tests.llm.conftest import PROSE
 
 VOCABULARY = vocabulary_bytes("byte_bpe_50k.json")
 #: Made-up texts: missing, tiny, of one kind of character, with a special token's name, and long ones.
-TEXTS = [None, "", "a", " \n", "<|endoftext|> x", "ÿ日本", *["b"] * 90, *(PROSE * n for n in range(60))]
+TEXTS = [None, "", "a", " \n", "<|endoftext|> x", "ÿ日本", " " * 400_000 + "<|endoftext|>", *["b"] * 90, *(PROSE * n for n in range(60))]
 
 
 @pytest.mark.parametrize("limits", [packing.Limits(), packing.Limits(64, 3, 64), packing.Limits(100, 50, 20), packing.Limits(1, 1, 1)])
 def test_pieces_rebuild_every_example_within_all_limits(spark, make_docs, monkeypatch, limits):
     monkeypatch.setattr(packing, "TEXTS", 16)
     monkeypatch.setattr(packing, "WAITING", 20)
-    texts = TEXTS if limits.tokens > 1 else TEXTS[:12]
+    texts = TEXTS if limits.tokens > 1 else TEXTS[:6]
     docs = make_docs(texts).withColumn("prompt", F.when(F.col("doc_id") % 3 == 0, F.lit("the cat sat there")))
     rows = packing.pack(docs.repartition(3, "doc_id"), share_ranks(spark), limits).collect()
     tokenizer, examples, sequences = Tokenizer.from_buffer(VOCABULARY), defaultdict(list), defaultdict(list)
