@@ -7,8 +7,8 @@ the id (a Gumbel variate) is added to the weight, so the highest scores are a sa
 replacement in which likely documents are likelier.
 
 Texts are handled in blocks: the texts of a block are joined with a separator byte between
-them, one regular expression finds all words, and a binary search in the texts' offsets
-leaves out runs that reach over a separator. A text longer than a block is cut between
+them, one pass of a regular expression finds all words and separators, a binary search among
+the separators tells each word's text, and runs that reach over a separator are left out. A text longer than a block is cut between
 words, and each further part begins with the two words before it, so no run is lost.
 
 Null, empty and wordless texts have no features and weigh nothing. Rows that repeat an id
@@ -44,7 +44,7 @@ LEAST_WORDS, PERCENT = 20, 5
 BLOCK_BYTES = 1 << 20
 #: Stands between texts: no byte of UTF-8.
 SEPARATOR = b"\xff"
-_WORD = re.compile(rb"[0-9a-z\x80-\xfe]+")
+_WORD = re.compile(rb"[0-9a-z\x80-\xfe]+|\xff")
 _BREAK = re.compile(rb"[^0-9a-z\x80-\xfe]")
 
 
@@ -52,8 +52,8 @@ class Joined(NamedTuple):
     """Some texts, or a part of a long one, as one string of bytes."""
 
     first: int  # the row of the first text
+    texts: int
     data: bytes
-    starts: np.ndarray  # where each text begins
     known: int  # words at the beginning that the part before has counted
 
 
@@ -65,10 +65,10 @@ def joined(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Joined]:
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         if last == row + 1 and offsets[last] - offsets[row] > size:
             for part, known in _parts(data[offsets[row]:offsets[last]].tobytes().lower(), size):
-                yield Joined(row, part, np.zeros(1, dtype=np.int64), known)
+                yield Joined(row, 1, part, known)
         else:
             parts = [data[a:b].tobytes() for a, b in zip(offsets[row:last], offsets[row + 1:last + 1], strict=True)]
-            yield Joined(row, SEPARATOR.join(parts).lower(), offsets[row:last] - offsets[row] + np.arange(last - row), 0)
+            yield Joined(row, last - row, SEPARATOR.join(parts).lower(), 0)
         row = last
 
 
@@ -85,24 +85,36 @@ def _parts(text: bytes, size: int) -> Iterator[tuple[bytes, int]]:
         at = end
 
 
+#: What each byte does to a CRC-32 whose low byte it meets.
+_CRC = np.array([zlib.crc32(bytes([b]), 0xFFFFFFFF) ^ 0xFFFFFFFF for b in range(256)], dtype=np.uint32)
+
+
+def _with_space(crc: np.ndarray) -> np.ndarray:
+    """The CRC-32 of the same bytes and a space."""
+    crc = ~crc
+    return ~(_CRC[(crc ^ np.uint32(0x20)) & np.uint32(0xFF)] ^ (crc >> np.uint32(8)))
+
+
 def features(block: Joined) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words per text, row of each feature within the block, bucket of each feature)."""
-    matches = list(_WORD.finditer(block.data))
-    starts = np.fromiter((m.start() for m in matches), dtype=np.int64, count=len(matches))
-    rows = np.searchsorted(block.starts, starts, side="right") - 1
-    counts = np.bincount(rows[block.known:], minlength=len(block.starts))
-    words = [m[0] for m in matches]
-    crc, of, out = list(map(zlib.crc32, words)), [], []
-    following = [b" " + w for w in words]
-    for n in range(min(RUN, len(words))):
-        if n:  # a longer run goes on from the checksum of the run before its last word
-            crc = list(map(zlib.crc32, following[n:], crc))
-        last = np.arange(n, len(words))
-        whole = (rows[last - n] == rows[last]) & (last >= block.known)
-        of.append(rows[last][whole])
-        out.append(np.array(crc, dtype=np.int64)[whole] % BUCKETS)
-    none = np.zeros(0, dtype=np.int64)
-    return counts, np.concatenate([none, *of]), np.concatenate([none, *out])
+    """(words per text, text of each feature within the block, bucket of each feature)."""
+    words = _WORD.findall(block.data)
+    crc = np.fromiter(map(zlib.crc32, words), dtype=np.uint32, count=len(words))
+    maybe = np.flatnonzero(crc == zlib.crc32(SEPARATOR))
+    separators = np.array([i for i in maybe.tolist() if words[i] == SEPARATOR], dtype=np.int64)
+    rows = np.searchsorted(separators, np.arange(len(words)), side="right")
+    word = np.ones(len(words), dtype=bool)
+    word[separators] = False
+    new = word.copy()
+    new[:block.known] = False
+    counts, of, buckets = np.bincount(rows[new], minlength=block.texts), [rows[new]], [crc[new] % BUCKETS]
+    for n in range(1, min(RUN, len(words))):
+        # A run's checksum goes on from that of the run without its last word.
+        before = _with_space(crc[:-1]).tolist()
+        crc = np.fromiter(map(zlib.crc32, words[n:], before), dtype=np.uint32, count=len(before))
+        whole = word[:-n] & new[n:] & (rows[:-n] == rows[n:])
+        of.append(rows[n:][whole])
+        buckets.append(crc[whole] % BUCKETS)
+    return counts, np.concatenate(of), np.concatenate(buckets)
 
 
 def bucket_counts(docs: DataFrame) -> DataFrame:
