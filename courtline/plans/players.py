@@ -196,10 +196,9 @@ def common_players_job(spark: SparkSession, root: str) -> DataFrame:
 def player_season_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Per cleaned player, team and season: games, games played, minutes, mean points."""
     pb = RawTables(spark, root).player_box
-    first = (pb.groupBy("player", "team", "game_date")
-             .agg(F.min_by(F.struct("min", "pts"), "src_row").alias("r"))
-             .select("player", "team", "game_date", to_number("r.min").alias("minutes"), F.col("r.pts").alias("pts"),
-                     parse_game_date("game_date").alias("d"))
+    first = (pb.withColumn("minutes", to_number("min")).groupBy("player", "team", "game_date")
+             .agg(*[F.min_by(c, "src_row").alias(c) for c in ("minutes", "pts")])
+             .select("player", "team", "minutes", "pts", parse_game_date("game_date").alias("d"))
              .where(F.col("d").isNotNull())
              .select(clean_player_name("player").alias("player_key"), "team", season_of("d").alias("season"),
                      "d", "minutes", "pts"))

@@ -106,17 +106,16 @@ def quarter_score_check_job(spark: SparkSession, root: str) -> DataFrame:
     return out.select("src_row", "quarter_sum", "overtime_points", "box_pts", status.alias("status"))
 
 
-def _versions(df: DataFrame, keys: list[str], table: str) -> DataFrame:
+def _versions(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: its season and whether two of its rows differ outside src_row and scraped_at.
 
-    Compared as the smallest and largest struct of the other columns, so one
-    aggregate with a map-side combine decides it.
+    Rows are compared by a 64-bit hash of the other columns and of which of them are null,
+    so the aggregate needs two numbers per key.
     """
     others = [c for c in df.columns if c not in ("src_row", "scraped_at", "d")]
-    version = F.struct(*others)
-    return (df.groupBy(*keys, "season")
-            .agg(F.min(version).alias("lo"), F.max(version).alias("hi"))
-            .select("season", (~F.col("lo").eqNullSafe(F.col("hi"))).alias("changed")))
+    version = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
+    return (df.withColumn("version", version).groupBy(*keys, "season")
+            .agg((F.min("version") != F.max("version")).alias("changed")).select("season", "changed"))
 
 
 def late_corrections_job(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +128,7 @@ def late_corrections_job(spark: SparkSession, root: str) -> DataFrame:
         dated = df.withColumn("d", parse_game_date("game_date")).where(F.col("d").isNotNull()) \
                   .withColumn("season", season_of("d"))
         counts = dated.groupBy("season").agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
-        changed = (_versions(dated, keys, name).groupBy("season")
+        changed = (_versions(dated, keys).groupBy("season")
                    .agg(F.count_if("changed").alias("changed_keys")))
         parts.append(counts.join(changed, "season", "left").select(F.lit(name).alias("table_name"), "season", "rows",
                                                                    "late_rows", "changed_keys"))
@@ -146,10 +145,10 @@ def box_score_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     team = first_per_key(t.team_box.select("src_row", "team", "game_date", "pts", "reb"),
                          ["team", "game_date"], ["src_row"])
     players = (t.player_box.groupBy("player", "team", "game_date")
-               .agg(F.min_by(F.struct("pts", "reb"), "src_row").alias("p"))
+               .agg(*[F.min_by(c, "src_row").alias(c) for c in ("pts", "reb")])
                .groupBy("team", "game_date")
-               .agg(F.count(F.lit(1)).alias("player_rows"), F.sum("p.pts").alias("player_pts"),
-                    F.sum("p.reb").alias("player_reb")))
+               .agg(F.count(F.lit(1)).alias("player_rows"), F.sum("pts").alias("player_pts"),
+                    F.sum("reb").alias("player_reb")))
     out = team.join(players, ["team", "game_date"], "left").select(
         "team", "game_date", F.col("pts").alias("team_pts"), "reb",
         F.coalesce("player_pts", F.lit(0)).cast("bigint").alias("player_pts"),
