@@ -48,6 +48,8 @@ LEAST_ESTIMATE = 0.4
 SETTLED, LEAST_LINK = 0.7, 0.6
 #: Documents left in a band that one task compares at a time, halved, and rows of one task.
 BLOCK_SETS, TASK_ROWS = 1_000, 50_000
+#: Documents of a band that look up one copy of their centre's bits.
+COPY_SETS = 256
 #: Shingles that one task links at a time, the fewest documents of a block, and the most shingles of one.
 TASK_SHINGLES, LEAST_SETS, MOST_SHINGLES = 100_000, 32, 2_000_000
 
@@ -169,14 +171,22 @@ def _further_ties(rest: DataFrame) -> DataFrame:
 def candidate_clusters(sets: DataFrame) -> DataFrame:
     """(id, component) of documents tied by a band and a high enough estimate.
 
-    ``sets`` has one row (rep, packed, bands) for each distinct set.
+    ``sets`` has one row (rep, packed, bands) for each distinct set. The centre of a large
+    band is looked up by many, so its bits are there in several copies.
     """
+    def copies(n: str) -> Column:
+        return F.ceil(F.col(n) / F.lit(COPY_SETS)).cast("int")
+
     banded = sets.select("rep", F.explode("bands").alias("band"))
     centres = banded.groupBy("band").agg(F.min("rep").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    ties = banded.join(centres, "band").where("rep <> centre").groupBy("rep", "centre").agg(F.collect_list("band").alias("shared"))
+    ties = (banded.join(centres, "band").where("rep <> centre").groupBy("rep", "centre")
+            .agg(F.collect_list("band").alias("shared"), F.max("n").alias("n")))
     packed = sets.select("rep", "packed")
-    estimated = (ties.join(packed, "rep")
-                 .join(packed.select(F.col("rep").alias("centre"), F.col("packed").alias("other")), "centre")
+    others = (centres.groupBy("centre").agg(F.max("n").alias("n"))
+              .join(packed.select(F.col("rep").alias("centre"), F.col("packed").alias("other")), "centre")
+              .select("centre", "other", F.explode(_numbers(copies("n"))).alias("copy")))
+    estimated = (ties.join(packed, "rep").withColumn("copy", F.pmod(F.xxhash64("rep"), copies("n")).cast("int"))
+                 .join(others, ["centre", "copy"])
                  .withColumn("alike", estimated_similarity(F.col("packed"), F.col("other"))))
     left = F.col("alike") < SETTLED
     estimated = estimated.select("rep", "centre", "alike", F.when(left, F.col("packed")).alias("packed"),
