@@ -45,6 +45,8 @@ FREQUENT_WORDS = 60_000
 FIT_PASSES = 2
 #: The start of every word in the vocabulary. Alone it spells the end of a text.
 MARK = "▁"
+#: The key of the end of a text. All other keys are hashes of words.
+END = 0
 CHARACTERS = 0x110000
 WORDS_AT_ONCE = 20_000
 
@@ -168,19 +170,30 @@ def spelled(words: DataFrame, model: Broadcast, weights: np.ndarray) -> DataFram
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            keys = np.concatenate([h for _, _, h in word_hashes(pc.binary_join_element_wise(MARK, batch["word"], ""))])
+            keys = np.full(len(batch), END)
+            for first, counts, hashes in word_hashes(batch["word"]):
+                keys[first + np.flatnonzero(counts)] = hashes.view(np.int64)
             logs = spelling(_loaded(model.value), shared.value, batch["word"])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch["n"], pa.array(logs)], ["key", "n", "spelled"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch["n"], pa.array(logs)], ["key", "n", "spelled"])
     return words.select("word", "n").mapInArrow(score, "key long, n long, spelled double")
 
 
 def words_of(text: Column) -> Column:
-    """Words with ASCII letters lower-cased, then an empty one for the end of the text."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    words = F.split(F.translate(F.coalesce(text, F.lit("")), upper, upper.lower()), r"[\x20\x09-\x0D]+")
+    """Words as written, then an empty one for the end of the text."""
+    words = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
     return F.array_append(F.array_remove(words, ""), "")
 
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n): uses of each word in rows where ``train`` is 1; ASCII letters are lower-cased.
+
+    Words are counted as written first, so that only distinct ones are lower-cased.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    written = docs.select("train", F.explode(words_of(F.col("text"))).alias("word")).groupBy("word").agg(F.sum("train").alias("n"))
+    return written.groupBy(F.translate("word", upper, upper.lower()).alias("word")).agg(F.sum("n").alias("n"))
+
+
 def token_logs(words: DataFrame, tokens: int, distinct: int, once: int, twice: int) -> DataFrame:
     """(key, known, base, score): log10 of each token's smoothed share and of its probability."""
     freed = min(0.9, once / (once + 2 * twice)) if once else 0.5
@@ -213,16 +226,14 @@ def score_tokens(docs: DataFrame, logs: DataFrame) -> DataFrame:
     chosen = logs.where(F.col("n") >= F.lit(float(2 ** least))).select("key", "known", "base", "score").toPandas()
     chosen = chosen.sort_values("key")
     shared = spark.sparkContext.broadcast([chosen[c].to_numpy() for c in chosen])
-    mark = int(np.concatenate([h for _, _, h in word_hashes(pa.array([MARK]))]).view(np.int64)[0])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, *values = shared.value
         for batch in batches:
-            marked = pc.replace_substring_regex(pc.fill_null(batch["text"], ""), r"([^\x20\x09-\x0D]+)", MARK + r"\1")
-            for first, counts, words in word_hashes(marked):
+            for first, counts, words in word_hashes(batch["text"]):
                 size, found = len(counts), words.view(np.int64)
                 rows = np.repeat(np.arange(size), counts)
-                rows, found = np.append(rows, np.arange(size)), np.append(found, np.full(size, mark))
+                rows, found = np.append(rows, np.arange(size)), np.append(found, np.full(size, END))
                 at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
                 frequent = keys[at] == found if len(keys) else np.zeros(len(found), dtype=bool)
                 sums = [np.bincount(rows[frequent], v[at[frequent]], minlength=size) for v in values]
@@ -259,8 +270,7 @@ def score_documents(docs: DataFrame, model: Broadcast) -> DataFrame:
     held_out = fold_of(F.col("doc_id"), FOLDS) == HELD_OUT
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counted, scored = run_dir(spark, "word-counts"), run_dir(spark, "word-scores")
-    (docs.select((~held_out).cast("long").alias("train"), F.explode(words_of(F.col("text"))).alias("word"))
-     .groupBy("word").agg(F.sum("train").alias("n")).write.parquet(counted))
+    word_counts(docs.select((~held_out).cast("long").alias("train"), "text")).write.parquet(counted)
     words = spark.read.parquet(counted)
     tokens, distinct, once, twice = (x or 0 for x in words.agg(
         F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())

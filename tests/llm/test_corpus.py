@@ -2,6 +2,8 @@ import itertools
 import math
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +101,23 @@ def test_scores_of_odd_documents(spark, make_docs):
     assert rows[2]["n_tokens"] == rows[2]["n_known"] == 1
 
 
+def test_base_scores_equal_a_plain_count(spark, make_docs):
+    texts = [PROSE, PROSE.upper(), None, "", " \t ", "▁ ▁a A É é", "x" * 5000, "a\u00a0b A\u00a0B\x0bc", *(f"The w{i % 7} of W{i}" for i in range(40))]
+    docs = make_docs(texts)
+    tokens = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or "")), None] for r in docs.collect()}
+    held_out = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in tokens}
+    counts = Counter(t for i, found in tokens.items() if not held_out[i] for t in found)
+    total = sum(counts.values())
+    rows = lattice_lm.score_documents(docs, spark.sparkContext.broadcast(MODEL)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        found = tokens[r["doc_id"]]
+        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in found)
+        assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (
+            held_out[r["doc_id"]], len(found), sum(counts[t] > 0 for t in found), total)
+        assert r["base_score"] == pytest.approx(base)
+
+
 def test_rows_that_share_an_id_have_scores_of_their_own(spark, make_docs):
     model = spark.sparkContext.broadcast(MODEL)
     alone = [tuple(r) for r in lattice_lm.score_documents(make_docs([PROSE, "qzx the qzx"]), model).orderBy("doc_id").collect()]
