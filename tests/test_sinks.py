@@ -20,6 +20,14 @@ def test_a_busy_partition_is_written_by_many_tasks(spark):
     assert got[2].tasks == 1 and got[2].rows == 100
 
 
+def test_files_of_a_wide_table_hold_fewer_rows(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "VALUES_PER_FILE", 10_000)
+    rows = spark.range(2000).select(F.lit(1).alias("day"), *[(F.col("id") + i).alias(f"c{i}") for i in range(99)])
+    tasks = [df.withColumn("task", F.spark_partition_id()).agg(F.count_distinct("task")).first()[0]
+             for df in (sinks.spread(rows, ["day"]), sinks.spread(rows.select("day", "c0"), ["day"]))]
+    assert tasks[0] > 1 and tasks[1] == 1
+
+
 def test_a_replacement_cut_short_is_finished_by_the_next_merge(spark, monkeypatch):
     path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "table")
     sinks.upsert_partitions(spark, path, _table(spark, [(1, 10, 1), (2, 20, 1), (3, 30, 2)]), ["k"], ["day"])
