@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.plans.players import TOP_PLAYERS, top_player_rows
+from courtline.sources.sinks import write_parallelism
 from courtline.sources.tables import RawTables
 
 TEAM_SEASON = ["team", "season"]
 # A group counts if it is in this many of its team's line-ups of the season, and in this share of them.
 LEAST_GAMES, LEAST_SHARE = 2, 0.1
+# Tasks that count groups, for each shuffle partition of the session: a line-up becomes up to 57 groups.
+LINEUP_SPREAD = 8
 
 
 def lineups(player_box: DataFrame) -> DataFrame:
@@ -35,8 +38,12 @@ def groups_of(players: Column, most: int = TOP_PLAYERS) -> Column:
 
 
 def frequent_lineups(lineups: DataFrame, least_games: int = LEAST_GAMES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """(team, season, players, games, share, wins) of every group that is often together."""
-    equal = lineups.groupBy(*TEAM_SEASON, "players").agg(F.count(F.lit(1)).alias("n"), F.count_if("won").alias("won"))
+    """(team, season, players, games, share, wins) of every group that is often together.
+
+    Line-ups are dealt by team and season, so their many groups are counted where they are written out.
+    """
+    tasks = LINEUP_SPREAD * write_parallelism(lineups)
+    equal = lineups.repartition(tasks, *TEAM_SEASON).groupBy(*TEAM_SEASON, "players").agg(F.count(F.lit(1)).alias("n"), F.count_if("won").alias("won"))
     totals = equal.groupBy(*TEAM_SEASON).agg(F.sum("n").alias("all_games"))
     groups = (equal.select(*TEAM_SEASON, "n", "won", F.explode(groups_of(F.col("players"))).alias("players"))
               .groupBy(*TEAM_SEASON, "players").agg(F.sum("n").alias("games"), F.sum("won").alias("wins")))

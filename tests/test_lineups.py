@@ -26,3 +26,10 @@ def test_a_group_counts_whoever_else_plays(spark):
                                  "team string, season int, players array<string>, won boolean")
     got = {"".join(r["players"]): (r["games"], r["wins"]) for r in lineups.frequent_lineups(rows).collect()}
     assert got == {"AB": (2, 1), "AC": (2, 1), "AD": (2, 0)}
+
+
+def test_only_lineups_are_shuffled_not_their_groups(spark):
+    rows = spark.createDataFrame([("T", 2021, ["A", "B"], True)], "team string, season int, players array<string>, won boolean")
+    plan = lineups.frequent_lineups(rows)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
