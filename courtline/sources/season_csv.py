@@ -20,12 +20,12 @@ CSV_FORMAT = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n",
 
 
 def csv_files(spark: SparkSession, path: str) -> list[str]:
-    """The CSV files at any depth under ``path``."""
+    """The CSV files at any depth under ``path``, plain or compressed with gzip."""
     folder, fs = hadoop_path(spark, path)
     found, files = fs.listFiles(folder, True), []
     while found.hasNext():
         name = found.next().getPath().toString()
-        if name.endswith(".csv"):
+        if name.endswith((".csv", ".csv.gz")):
             files.append(name)
     return sorted(files)
 
@@ -33,8 +33,10 @@ def csv_files(spark: SparkSession, path: str) -> list[str]:
 def header_of(spark: SparkSession, file: str) -> tuple[str, ...]:
     """Column names in the first line of ``file``; only its first block is opened."""
     where, fs = hadoop_path(spark, file)
-    io = spark._jvm.java.io
-    reader = io.BufferedReader(io.InputStreamReader(fs.open(where), "UTF-8"))
+    io, content = spark._jvm.java.io, fs.open(where)
+    if file.endswith(".gz"):
+        content = spark._jvm.java.util.zip.GZIPInputStream(content)
+    reader = io.BufferedReader(io.InputStreamReader(content, "UTF-8"))
     try:
         return tuple(next(csv.reader([reader.readLine() or ""]), []))
     finally:

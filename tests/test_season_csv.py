@@ -1,3 +1,4 @@
+import gzip
 import os
 import tempfile
 
@@ -22,3 +23,10 @@ def test_files_with_their_own_column_order(spark):
 
 def test_an_empty_folder_gives_an_empty_table(spark):
     assert read_season_csv(spark, tempfile.mkdtemp(prefix="seasons-"), SCHEMA).schema == SCHEMA
+
+
+def test_files_compressed_with_gzip(spark):
+    folder = tempfile.mkdtemp(prefix="seasons-")
+    with gzip.open(os.path.join(folder, "2020.csv.gz"), "wt", encoding="utf-8", newline="") as f:
+        f.write('name,id\n"A\nB",1\n')
+    assert [tuple(r) for r in read_season_csv(spark, folder, SCHEMA).collect()] == [(1, "A\nB", None)]
