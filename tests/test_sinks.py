@@ -47,3 +47,15 @@ def test_a_replacement_cut_short_is_finished_by_the_next_merge(spark, monkeypatc
         sinks.upsert_partitions(spark, path, _table(spark, [(1, 11, 1)]), ["k"], ["day"])
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "day").collect())
     assert got == [(1, 11, 1), (2, 20, 1), (3, 30, 2)]
+
+
+def test_a_merge_shuffles_its_rows_once(spark, monkeypatch):
+    dealt, merge = [], sinks.merge_latest
+    monkeypatch.setattr(sinks, "merge_latest", lambda *a, **b: (dealt.append(merge(*a, **b)), dealt[-1])[1])
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "table")
+    for v in (1, 2):
+        sinks.upsert_partitions(spark, path, _table(spark, [(k, v, k % 2) for k in range(40)]), ["k"], ["day"])
+    assert {tuple(r) for r in spark.read.parquet(path).select("k", "v", "day").collect()} == {(k, 2, k % 2) for k in range(40)}
+    plan = dealt[-1]._jdf.queryExecution().executedPlan().toString()
+    by_row = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_piece" in line]
+    assert len(by_row) == 1 and plan.count("SortMergeJoin") == 0
