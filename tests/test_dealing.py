@@ -25,3 +25,9 @@ def test_feature_table_tasks_grow_with_the_games(spark, monkeypatch):
     monkeypatch.setattr(features, "GAMES_PER_TASK", -(-t.team_box.count() // 7))
     dealt = shuffles(features.build_feature_table(t))
     assert len(dealt) > 5 and set(dealt) == {7}
+
+
+def test_slots_are_ranked_by_as_many_tasks_as_there_are_rows_for(spark, monkeypatch):
+    rows = RawTables(spark, data_dir("odd")).player_box.count()
+    monkeypatch.setattr(features, "PLAYER_ROWS_PER_TASK", -(-rows // 7))
+    assert shuffles(features.pivot_slots_job(spark, data_dir("odd"))) == [7]
