@@ -3,7 +3,7 @@
 import re
 
 from courtline.operators.dealing import tasks_for
-from courtline.plans import features
+from courtline.plans import features, ingest
 from courtline.sources.tables import RawTables
 from tests.conftest import data_dir
 
@@ -31,3 +31,12 @@ def test_slots_are_ranked_by_as_many_tasks_as_there_are_rows_for(spark, monkeypa
     rows = RawTables(spark, data_dir("odd")).player_box.count()
     monkeypatch.setattr(features, "PLAYER_ROWS_PER_TASK", -(-rows // 7))
     assert shuffles(features.pivot_slots_job(spark, data_dir("odd"))) == [7]
+
+
+def test_typed_rows_are_written_by_tasks_of_bounded_size(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", -(-RawTables(spark, data_dir("odd")).player_box.count() // 7))
+    write = ingest.write_table
+    monkeypatch.setattr(ingest, "write_table", lambda df, *a, **b: (written.append(df), write(df, *a, **b)))
+    ingest.ingest_player_box_job(spark, data_dir("odd"))
+    assert shuffles(written[-1]) == [7]
