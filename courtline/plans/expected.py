@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_game_date, season_of
 from courtline.functions.text import to_number
+from courtline.operators.dealing import deal, tasks_for
 from courtline.operators.dedupe import first_per_key
 from courtline.plans import sqltext as q
 from courtline.plans.games import TEAM_GAMES_CTE, team_games, typed_team_box
@@ -21,22 +22,26 @@ from courtline.sources.sinks import stored
 from courtline.sources.tables import RawTables
 
 LAST_GAMES = 3
+# Player rows that one task gets, about.
+ROWS_PER_TASK = 250_000
 
 
-def identified_rows(player_box: DataFrame, links: DataFrame) -> DataFrame:
+def identified_rows(player_box: DataFrame, links: DataFrame, tasks: int | None = None) -> DataFrame:
     """(player_id, team, game_date, season, minutes, pts, fp): the first scraped row of each person, team and date."""
     rows = player_box.select("src_row", F.col("player").alias("name"), "team", parse_game_date("game_date").alias("game_date"),
                              to_number("min").alias("minutes"), "pts", "fp").withColumn("season", season_of("game_date"))
     known = links.where("source = 'box' and player_id is not null").select("name", "team", "season", "player_id")
-    return first_per_key(rows.join(known, ["name", "team", "season"]), ["player_id", "team", "game_date"], ["src_row"])
+    name, person = ["name", "team", "season"], ["player_id", "team", "game_date"]
+    return first_per_key(deal(deal(rows, tasks, *name).join(known, name), tasks, *person), person, ["src_row"])
 
 
-def expected_players(games: DataFrame, rows: DataFrame, k: int = TOP_PLAYERS) -> DataFrame:
+def expected_players(games: DataFrame, rows: DataFrame, k: int = TOP_PLAYERS, tasks: int | None = None) -> DataFrame:
     """(team, game_date, season, slot, player_id, expected_min) from the team's up to three games before."""
     before = Window.partitionBy("team", "season").orderBy("game_date").rowsBetween(-LAST_GAMES, -1)
     recent = games.select("team", "season", F.col("game_date").alias("day"), F.collect_list("game_date").over(before).alias("last"))
     recent = recent.select("team", "season", "day", F.size("last").alias("n"), F.explode("last").alias("game_date"))
-    minutes = (recent.join(rows.select("team", "game_date", "player_id", "minutes"), ["team", "game_date"])
+    played = deal(rows.select("team", "game_date", "player_id", "minutes"), tasks, "team", "game_date")
+    minutes = (deal(recent.join(played, ["team", "game_date"]), tasks, "team", "day")
                .groupBy("team", "season", "day", "player_id", "n").agg(F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("minutes"))
                .withColumn("expected_min", F.col("minutes") / F.col("n")))
     most = Window.partitionBy("team", "day").orderBy(F.desc("expected_min"), "player_id")
@@ -44,7 +49,7 @@ def expected_players(games: DataFrame, rows: DataFrame, k: int = TOP_PLAYERS) ->
             .select("team", F.col("day").alias("game_date"), "season", "slot", "player_id", "expected_min"))
 
 
-def player_form(rows: DataFrame) -> DataFrame:
+def player_form(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """(player_id, season, from_date, to_date, pts_avg, fp_avg): means that hold for games after the first date, up to the second.
 
     They cover the person's up to three latest dates with minutes, for any team. A date's
@@ -52,7 +57,7 @@ def player_form(rows: DataFrame) -> DataFrame:
     """
     def points(c: str) -> Column:
         return F.avg(F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(0.0))).alias(c)
-    played = rows.where("minutes > 0").groupBy("player_id", "season", "game_date").agg(points("pts"), points("fp"))
+    played = deal(rows.where("minutes > 0"), tasks, "player_id", "season").groupBy("player_id", "season", "game_date").agg(points("pts"), points("fp"))
     order = Window.partitionBy("player_id", "season").orderBy("game_date")
     last = order.rowsBetween(1 - LAST_GAMES, 0)
     return played.select("player_id", "season", F.col("game_date").alias("from_date"), F.lead("game_date").over(order).alias("to_date"),
@@ -68,12 +73,13 @@ def last_ratings(ratings: DataFrame, links: DataFrame) -> DataFrame:
 
 def expected_lineup(t: RawTables) -> DataFrame:
     """Per team-game and slot, the expected player with form and rating as known before the game."""
-    links = stored(identify_players(names_used(t.player_box, t.player_ratings), t.rosters), "player_links")
-    rows = stored(identified_rows(t.player_box, links), "identified_rows")
-    lineup, form = expected_players(team_games(typed_team_box(t.team_box)), rows), player_form(rows)
+    tasks = tasks_for(t.player_box, ROWS_PER_TASK)
+    links = stored(identify_players(names_used(t.player_box, t.player_ratings), t.rosters, tasks=tasks), "player_links")
+    rows = stored(identified_rows(t.player_box, links, tasks), "identified_rows")
+    lineup, form = expected_players(team_games(typed_team_box(t.team_box)), rows, tasks=tasks), player_form(rows, tasks)
     current = (F.col("from_date") < F.col("game_date")) & (F.col("to_date").isNull() | (F.col("to_date") >= F.col("game_date")))
     form = lineup.select("game_date", "player_id", "season").distinct().join(form, ["player_id", "season"]).where(current)
-    return (lineup.join(form.select("player_id", "game_date", "pts_avg", "fp_avg"), ["player_id", "game_date"], "left")
+    return (deal(lineup, tasks, "player_id", "game_date").join(form.select("player_id", "game_date", "pts_avg", "fp_avg"), ["player_id", "game_date"], "left")
             .join(last_ratings(t.player_ratings, links), ["player_id", "season"], "left")
             .select("team", "game_date", "season", "slot", "player_id", "expected_min", "pts_avg", "fp_avg", "rating"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_game_date, season_of
 from courtline.functions.text import alias_team_code, clean_player_name, strip_ws
+from courtline.operators.dealing import deal
 from courtline.plans import sqltext as q
 from courtline.session import run_dir
 from courtline.sources.sinks import write_table
@@ -48,19 +49,21 @@ def names_used(player_box: DataFrame, ratings: DataFrame) -> DataFrame:
     return box.where(F.col("season").isNotNull()).union(rated).distinct()
 
 
-def identify_players(names: DataFrame, rosters: DataFrame, most_changes: int = MOST_CHANGES) -> DataFrame:
+def identify_players(names: DataFrame, rosters: DataFrame, most_changes: int = MOST_CHANGES,
+                     tasks: int | None = None) -> DataFrame:
     """``names`` with player_id, distance and status.
 
     The nearest person on the roster within ``most_changes`` one-letter changes is meant:
     'exact' without a change, else 'near'. With several equally near the name is 'ambiguous',
-    with none it is 'unknown', and both have no id.
+    with none it is 'unknown', and both have no id. ``tasks`` is the number of tasks that
+    compare the people found, if it is not the session's.
     """
     people = rosters.select("season", alias_team_code("team").alias("_team"), "player_id",
                             comparable_name("player_name").alias("_known")).distinct()
     asked = names.withColumns({"_team": alias_team_code("team"), "_asked": comparable_name("name")})
     changes = F.levenshtein("_asked", "_known", most_changes)
-    near = (asked.join(people, ["season", "_team"]).withColumn("distance", changes).where(F.col("distance") >= 0)
-            .groupBy(*LINK_KEYS).agg(F.min("distance").alias("distance"),
+    near = asked.join(people, ["season", "_team"]).withColumn("distance", changes).where(F.col("distance") >= 0)
+    near = (deal(near, tasks, *LINK_KEYS).groupBy(*LINK_KEYS).agg(F.min("distance").alias("distance"),
                                      F.collect_set(F.struct("distance", "player_id")).alias("_found")))
     nearest = F.filter("_found", lambda p: p["distance"] == F.col("distance"))
     found = near.select(*LINK_KEYS, "distance", F.size(nearest).alias("_people"), nearest[0]["player_id"].alias("player_id"))

@@ -3,7 +3,7 @@
 import re
 
 from courtline.operators.dealing import tasks_for
-from courtline.plans import features, ingest
+from courtline.plans import expected, features, ingest
 from courtline.sources.tables import RawTables
 from tests.conftest import data_dir
 
@@ -33,6 +33,13 @@ def test_slots_are_ranked_by_as_many_tasks_as_there_are_rows_for(spark, monkeypa
     assert shuffles(features.pivot_slots_job(spark, data_dir("odd"))) == [7]
 
 
+def test_expected_lineup_tasks_grow_with_the_player_rows(spark, monkeypatch):
+    t = RawTables(spark, data_dir("odd"))
+    monkeypatch.setattr(expected, "ROWS_PER_TASK", -(-t.player_box.count() // 7))
+    dealt = shuffles(expected.expected_lineup(t))
+    assert len(dealt) > 3 and set(dealt) == {7}
+
+
 def test_typed_rows_are_written_by_tasks_of_bounded_size(spark, monkeypatch):
     written = []
     monkeypatch.setattr(ingest, "ROWS_PER_TASK", -(-RawTables(spark, data_dir("odd")).player_box.count() // 7))
