@@ -49,9 +49,11 @@ def matchup_effects_model(rows: DataFrame, target: str) -> tuple[DataFrame, Data
     """(test-season rows with main_total and predicted_total, mean squared errors of both on that season).
 
     ``rows`` has team, opponent, location, season and the target. Earlier seasons are learned
-    from, and rank and penalty are chosen on the validation season.
+    from, and rank and penalty are chosen on the validation season. They are stored first, since
+    each fit reads them several times.
     """
     shared_dir(rows.sparkSession)  # where the alternating fits cut their lineage
+    rows = stored(rows, "matchup_rows")
     train = rows.where(F.col("season") < VALIDATION_SEASON)
     rows = stored(main_effects(target).fit(train).transform(rows).withColumn("_rest", F.col(target) - F.col("main_total"))
                   .withColumns({c: F.col(c).cast("int") for c in ("_team_number", "_opponent_number")})

@@ -68,3 +68,14 @@ def assert_same_frames(got, want):
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     bad = [(g, w) for g, w in zip(a, b) if not _close(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def counted(df):
+    """``df``, and an accumulator of how many of its rows were read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(count, df.schema), read

@@ -1,6 +1,7 @@
 import random
 
 from courtline.plans import matchups
+from tests.compare import counted
 
 
 def test_finds_effects_of_pairs_that_single_teams_do_not_have(spark):
@@ -13,7 +14,9 @@ def test_finds_effects_of_pairs_that_single_teams_do_not_have(spark):
             rows.append((teams[a], teams[b], chosen.choice("HV"), season, total))
     rows.append(("NEW", "T1", "H", 2023, 200.0))
     table = spark.createDataFrame(rows, "team string, opponent string, location string, season int, total double")
+    table, read = counted(table)
     predicted, report = matchups.matchup_effects_model(table, "total")
+    assert read.value == len(rows)
     errors = {r["prediction"]: r["mse"] for r in report.collect()}
     assert errors["main_total"] > 350 and errors["predicted_total"] < 100
     assert predicted.count() == 401 and predicted.where("predicted_total is null or isnan(predicted_total)").count() == 0
