@@ -36,9 +36,12 @@ LEAST_TOTAL = 50
 
 
 def halftime_rows(t: RawTables) -> DataFrame:
-    """Graded team-games whose game has both quarters of both sides, with what is known at half-time."""
-    typed = typed_team_box(t.team_box)
-    matched = matched_odds(typed, odds_with_codes(t.odds_lines, t.team_codes), ("q1", "q2", "h2"))
+    """Graded team-games whose game has both quarters of both sides, with what is known at half-time.
+
+    Parsed box scores and their lines are used several times, so they are stored: parsing takes most of the time.
+    """
+    typed = stored(typed_team_box(t.team_box).select("src_row", "team", "opponent", "game_date", "location", "pts"), "halftime_box")
+    matched = stored(matched_odds(typed, odds_with_codes(t.odds_lines, t.team_codes), ("q1", "q2", "h2")), "halftime_odds")
     half, line = F.col("q1") + F.col("q2"), to_number("h2")
     halves = (matched.groupBy("game_id")
               .agg(F.count(F.lit(1)).alias("n"), F.count(half).alias("known"), F.sum(half).cast("int").alias("half_points"),
